@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitelens.functions.exprs import let
 from sitelens.functions.rules import MONTH_PREFIXES
 
 _ISO = (
@@ -65,7 +66,10 @@ def _ts(y: Column, m: Column, d: Column, hh=None, mi=None, ss=None) -> Column:
 
 def parse_date(value: Column) -> Column:
     """Parsed timestamp_ntz of a date string, or null."""
-    v = F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
+    return let(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""), _parse_trimmed)
+
+
+def _parse_trimmed(v: Column) -> Column:
 
     def g(pattern: str, i: int) -> Column:
         return F.regexp_extract(v, pattern, i)

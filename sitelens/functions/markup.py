@@ -14,6 +14,8 @@ import html.entities
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitelens.functions.exprs import let
+
 # Comments, scripts and styles (with their content): invisible to readers.
 NOISE_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 # Any start tag, end tag, doctype or processing instruction.
@@ -110,10 +112,14 @@ def decode_entities(text: Column) -> Column:
     again.  Texts without ``&`` are returned unchanged without any work.
     """
     names = _named_map()
-    parts = F.split(text, "&", -1)
-    decoded = F.transform(F.slice(parts, 2, 1 << 30), lambda p: _decode_piece_lambda(p, names))
-    joined = F.array_join(F.concat(F.slice(parts, 1, 1), decoded), "")
-    return F.when(F.instr(text, "&") > 0, joined).otherwise(text)
+
+    def body(t: Column) -> Column:
+        parts = F.split(t, "&", -1)
+        decoded = F.transform(F.slice(parts, 2, 1 << 30), lambda p: _decode_piece_lambda(p, names))
+        joined = F.array_join(F.concat(F.slice(parts, 1, 1), decoded), "")
+        return F.when(F.instr(t, "&") > 0, joined).otherwise(t)
+
+    return let(text, body)
 
 
 def _decode_piece_lambda(piece: Column, names: Column) -> Column:
@@ -177,11 +183,13 @@ DATETIME_ATTR_PATTERN = r"""(?is)(?:^|\s)datetime\s*=\s*("[^"]*"|'[^']*')"""
 
 def elements(html_col: Column) -> Column:
     """Array of ``struct(pos, tag, text, datetime)`` in document order."""
-    cleaned = strip_noise(html_col)
-    tags = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 1)
-    attrs = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 2)
-    inners = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 3)
-    zipped = F.arrays_zip(tags.alias("tag"), attrs.alias("attrs"), inners.alias("inner"))
+    def zipped_of(cleaned: Column) -> Column:
+        tags = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 1)
+        attrs = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 2)
+        inners = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 3)
+        return F.arrays_zip(tags.alias("tag"), attrs.alias("attrs"), inners.alias("inner"))
+
+    zipped = let(strip_noise(html_col), zipped_of)
 
     def one(z: Column) -> Column:
         quoted = F.regexp_extract(z["attrs"], DATETIME_ATTR_PATTERN, 1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import patterns
+from sitelens.functions.exprs import let
 from sitelens.functions.dates import parse_date
 
 
@@ -45,10 +46,13 @@ def time_date_of(elements: Column) -> Column:
     """struct(date, source) from the first time element: its text, else its
     datetime attribute; null when neither parses."""
     first = F.try_element_at(F.filter(elements, lambda e: e["tag"] == "time"), F.lit(1))
-    from_text = parse_date(first["text"])
-    from_attr = parse_date(first["datetime"])
-    source = F.when(from_text.isNotNull(), F.lit("text")).when(from_attr.isNotNull(), F.lit("attribute"))
-    return F.when(source.isNotNull(), F.struct(F.coalesce(from_text, from_attr).alias("date"), source.alias("source")))
+    parsed = F.struct(parse_date(first["text"]).alias("t"), parse_date(first["datetime"]).alias("a"))
+
+    def pick(p: Column) -> Column:
+        source = F.when(p["t"].isNotNull(), F.lit("text")).when(p["a"].isNotNull(), F.lit("attribute"))
+        return F.when(source.isNotNull(), F.struct(F.coalesce(p["t"], p["a"]).alias("date"), source.alias("source")))
+
+    return let(parsed, pick)
 
 
 def candidates_of(text: Column) -> Column:
@@ -67,13 +71,20 @@ def candidates_of(text: Column) -> Column:
 def article_date_of(elements: Column, text: Column) -> Column:
     """struct(date, date_source): time element, else first parseable pattern
     date, else first parseable DATE entity."""
-    t = time_date_of(elements)
-    cands = candidates_of(text)
-    pattern = F.try_element_at(F.filter(cands, lambda c: (c["tier"] == "pattern") & c["date"].isNotNull()), F.lit(1))
-    entity = F.try_element_at(F.filter(cands, lambda c: (c["tier"] == "entity") & c["date"].isNotNull()), F.lit(1))
-    source = (
-        F.when(t.isNotNull(), F.lit("time"))
-        .when(pattern.isNotNull(), F.lit("pattern"))
-        .when(entity.isNotNull(), F.lit("entity"))
+    def first_parsed(cands: Column, tier: str) -> Column:
+        return F.try_element_at(F.filter(cands, lambda c: (c["tier"] == tier) & c["date"].isNotNull()), F.lit(1))["date"]
+
+    tiers = F.struct(
+        time_date_of(elements)["date"].alias("time"),
+        let(candidates_of(text), lambda c: F.struct(first_parsed(c, "pattern").alias("p"), first_parsed(c, "entity").alias("e"))).alias("c"),
     )
-    return F.struct(F.coalesce(t["date"], pattern["date"], entity["date"]).alias("date"), source.alias("date_source"))
+
+    def pick(x: Column) -> Column:
+        source = (
+            F.when(x["time"].isNotNull(), F.lit("time"))
+            .when(x["c"]["p"].isNotNull(), F.lit("pattern"))
+            .when(x["c"]["e"].isNotNull(), F.lit("entity"))
+        )
+        return F.struct(F.coalesce(x["time"], x["c"]["p"], x["c"]["e"]).alias("date"), source.alias("date_source"))
+
+    return let(tiers, pick)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import patterns
+from sitelens.functions.exprs import let
 from sitelens.functions.rules import CURRENCIES, CURRENCY_CODES, NUMBER_WORDS
 from sitelens.operators.text import HEADING_TAGS
 
@@ -45,25 +46,37 @@ def body_money_of(text: Column) -> Column:
 def vote_of(mentions: Column) -> Column:
     """struct(value, n): the most frequent mention, earliest first on ties;
     null when every distinct mention occurs equally often."""
-    distinct = F.array_distinct(mentions)
-    counted = F.transform(distinct, lambda v: F.struct(v.alias("value"), F.size(F.filter(mentions, lambda x: x == v)).alias("n")))
-    top = F.array_max(F.transform(counted, lambda s: s["n"]))
-    low = F.array_min(F.transform(counted, lambda s: s["n"]))
-    winner = F.try_element_at(F.filter(counted, lambda s: s["n"] == top), F.lit(1))
-    return F.when(top > low, winner)
+    def count_all(ms: Column) -> Column:
+        return F.transform(
+            F.array_distinct(ms), lambda v: F.struct(v.alias("value"), F.size(F.filter(ms, lambda x: x == v)).alias("n"))
+        )
+
+    def pick(counted: Column) -> Column:
+        top = F.array_max(F.transform(counted, lambda s: s["n"]))
+        low = F.array_min(F.transform(counted, lambda s: s["n"]))
+        winner = F.try_element_at(F.filter(counted, lambda s: s["n"] == top), F.lit(1))
+        return F.when(top > low, winner)
+
+    return let(let(mentions, count_all), pick)
 
 
 def funding_of(elements: Column, text: Column) -> Column:
     """struct(funding, funding_source) by fallback headline -> vote -> body."""
-    head = headline_money_of(elements)
-    vote = vote_of(money_entities_in(text))["value"]
-    body = body_money_of(text)
-    source = (
-        F.when(head.isNotNull(), F.lit("headline"))
-        .when(vote.isNotNull(), F.lit("vote"))
-        .when(body.isNotNull(), F.lit("body"))
+    tiers = F.struct(
+        headline_money_of(elements).alias("head"),
+        vote_of(money_entities_in(text))["value"].alias("vote"),
+        body_money_of(text).alias("body"),
     )
-    return F.struct(F.coalesce(head, vote, body).alias("funding"), source.alias("funding_source"))
+
+    def pick(x: Column) -> Column:
+        source = (
+            F.when(x["head"].isNotNull(), F.lit("headline"))
+            .when(x["vote"].isNotNull(), F.lit("vote"))
+            .when(x["body"].isNotNull(), F.lit("body"))
+        )
+        return F.struct(F.coalesce(x["head"], x["vote"], x["body"]).alias("funding"), source.alias("funding_source"))
+
+    return let(tiers, pick)
 
 
 def number_words_to_digits(value: Column) -> Column:
@@ -80,7 +93,7 @@ _AMOUNT = r"([0-9]+(?:[.,][0-9]+)*)"
 def amount_value(funding: Column) -> Column:
     """Numeric amount: ',' groups, '.' decimal, times the magnitude."""
     number = F.regexp_extract(funding, _AMOUNT, 1)
-    base = F.try_cast(F.replace(number, F.lit(","), F.lit("")), "double")
+    base = F.replace(number, F.lit(","), F.lit("")).try_cast("double")
     low = F.lower(funding)
     factor = (
         F.when(low.rlike(r"(?<!\p{L})millions?(?!\p{L})"), F.lit(1e6))
