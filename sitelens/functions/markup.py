@@ -99,9 +99,19 @@ def _numeric_reference(digits: Column, radix: int) -> Column:
     )
 
 
+_FIELD = "\u0002"
+
+
 def _named_map() -> Column:
+    """Name -> text map of the HTML5 references.
+
+    Keys and values travel as two delimited string literals that Spark splits
+    once while folding constants, which keeps plan building cheap.
+    """
     keys = sorted(_NAMED)
-    return F.map_from_arrays(F.lit(keys), F.lit([_NAMED[k] for k in keys]))
+    names = F.split(F.lit(_FIELD.join(keys)), _FIELD, -1)
+    texts = F.split(F.lit(_FIELD.join(_NAMED[k] for k in keys)), _FIELD, -1)
+    return F.map_from_arrays(names, texts)
 
 
 def decode_entities(text: Column) -> Column:
