@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     reference would copy (and evaluate) the whole ``value`` expression.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def with_facts(df: DataFrame, keep: list[str], facts: Column) -> DataFrame:
+    """Select ``keep`` plus the fields of the struct ``facts`` as columns.
+
+    The fields are produced by a generator (``inline`` of a one-element
+    array), which the optimizer treats as a barrier: a later filter on a fact
+    is evaluated on the generated rows instead of being pushed below them,
+    where it would repeat the (expensive) expression that computes the fact.
+    """
+    return df.select(*keep, F.inline(F.array(facts)))
+
+
+def present(value: Column) -> Column:
+    """Generator for ``select``: one row holding ``value`` when it is not null,
+    no row otherwise.  The value is computed once, unlike a ``select`` followed
+    by ``where(value IS NOT NULL)``, which the optimizer rewrites to compute it
+    twice."""
+    return F.explode(F.filter(F.array(value), lambda v: v.isNotNull()))

@@ -22,6 +22,8 @@ NOISE_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.
 TAG_PATTERN = r"<[A-Za-z/!?][^>]*>"
 # Stands in for a removed tag until neighbouring tags are merged.
 _MARK = "\u0001"
+# Separates the entries of a list packed into one string literal.
+_FIELD = "\u0002"
 
 # Named character references, taken from the HTML5 table shipped with Python.
 _NAMED = html.entities.html5
@@ -30,30 +32,8 @@ _LEGACY_NAMES = sorted((k for k in _NAMED if not k.endswith(";")), key=lambda k:
 
 
 def _codepoint_to_string(cp: Column) -> Column:
-    """Turn an integer code point into a one-character string (UTF-8 bytes)."""
-    def b(v: Column) -> Column:
-        return F.lpad(F.hex(v), 2, "0")
-
-    one = b(cp)
-    two = F.concat(b(F.lit(0xC0) + F.shiftright(cp, 6)), b(F.lit(0x80) + cp.bitwiseAND(F.lit(0x3F))))
-    three = F.concat(
-        b(F.lit(0xE0) + F.shiftright(cp, 12)),
-        b(F.lit(0x80) + F.shiftright(cp, 6).bitwiseAND(F.lit(0x3F))),
-        b(F.lit(0x80) + cp.bitwiseAND(F.lit(0x3F))),
-    )
-    four = F.concat(
-        b(F.lit(0xF0) + F.shiftright(cp, 18)),
-        b(F.lit(0x80) + F.shiftright(cp, 12).bitwiseAND(F.lit(0x3F))),
-        b(F.lit(0x80) + F.shiftright(cp, 6).bitwiseAND(F.lit(0x3F))),
-        b(F.lit(0x80) + cp.bitwiseAND(F.lit(0x3F))),
-    )
-    hexed = (
-        F.when(cp < 0x80, one)
-        .when(cp < 0x800, two)
-        .when(cp < 0x10000, three)
-        .otherwise(four)
-    )
-    return F.decode(F.unhex(hexed), "UTF-8")
+    """Turn an integer code point into a one-character string (via UTF-32)."""
+    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
 
 
 def _windows_1252_map() -> dict[int, str]:
@@ -64,42 +44,43 @@ def _windows_1252_map() -> dict[int, str]:
             out[cp] = bytes([cp]).decode("cp1252")
         except UnicodeDecodeError:
             continue
-    out[0x00] = "�"
+    out[0x00] = "\ufffd"
     out[0x0D] = "\r"
     return out
 
 
-def _is_invalid_codepoint(cp: Column) -> Column:
+def _invalid_char_class() -> str:
     """Control and non-character code points that HTML decodes to nothing."""
-    return (
-        cp.between(0x01, 0x08)
-        | (cp == 0x0B)
-        | cp.between(0x0E, 0x1F)
-        | cp.between(0x7F, 0x9F)
-        | cp.between(0xFDD0, 0xFDEF)
-        | (cp.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
-    )
+    ranges = [(0x01, 0x08), (0x0B, 0x0B), (0x0E, 0x1F), (0x7F, 0x9F), (0xFDD0, 0xFDEF)]
+    ranges += [(plane * 0x10000 + 0xFFFE, plane * 0x10000 + 0xFFFF) for plane in range(17)]
+    return "^[" + "".join(r"\x{%X}-\x{%X}" % r for r in ranges) + "]$"
 
 
-def _numeric_reference(digits: Column, radix: int) -> Column:
-    """Decode the digits of ``&#...;`` / ``&#x...;`` to its character."""
-    too_long = F.length(digits) > 8
-    cp = F.conv(digits, radix, 10).cast("long")
+_INVALID_CHAR = _invalid_char_class()
+
+
+def _cp1252_map() -> Column:
     remap = _windows_1252_map()
     keys = sorted(remap)
-    special = F.try_element_at(
-        F.map_from_arrays(F.array(*[F.lit(k).cast("long") for k in keys]), F.array(*[F.lit(remap[k]) for k in keys])),
-        cp,
+    return F.map_from_arrays(
+        F.split(F.lit(",".join(str(k) for k in keys)), ",").cast("array<bigint>"),
+        F.split(F.lit(_FIELD.join(remap[k] for k in keys)), _FIELD, -1),
     )
+
+
+def _numeric_reference(digits: Column, radix: int, remap: Column) -> Column:
+    """Decode the digits of ``&#...;`` / ``&#x...;`` to its character."""
+    cp = F.conv(digits, radix, 10).cast("long")
+    char = _codepoint_to_string(cp)
+    special = F.try_element_at(remap, cp)
     return (
-        F.when(too_long | (cp > 0x10FFFF) | cp.between(0xD800, 0xDFFF), F.lit("�"))
+        F.when((F.length(digits) > 8) | (cp > 0x10FFFF) | cp.between(0xD800, 0xDFFF), F.lit("\ufffd"))
         .when(special.isNotNull(), special)
-        .when(_is_invalid_codepoint(cp), F.lit(""))
-        .otherwise(_codepoint_to_string(cp))
+        .when(char.rlike(_INVALID_CHAR), F.lit(""))
+        .otherwise(char)
     )
 
 
-_FIELD = "\u0002"
 
 
 def _named_map() -> Column:
@@ -122,17 +103,18 @@ def decode_entities(text: Column) -> Column:
     again.  Texts without ``&`` are returned unchanged without any work.
     """
     names = _named_map()
+    remap = _cp1252_map()
 
     def body(t: Column) -> Column:
         parts = F.split(t, "&", -1)
-        decoded = F.transform(F.slice(parts, 2, 1 << 30), lambda p: _decode_piece_lambda(p, names))
+        decoded = F.transform(F.slice(parts, 2, 1 << 30), lambda p: _decode_piece_lambda(p, names, remap))
         joined = F.array_join(F.concat(F.slice(parts, 1, 1), decoded), "")
         return F.when(F.instr(t, "&") > 0, joined).otherwise(t)
 
     return let(text, body)
 
 
-def _decode_piece_lambda(piece: Column, names: Column) -> Column:
+def _decode_piece_lambda(piece: Column, names: Column, remap: Column) -> Column:
     dec = F.regexp_extract(piece, r"^#([0-9]+);?", 1)
     hexa = F.regexp_extract(piece, r"^#[xX]([0-9a-fA-F]+);?", 1)
     numeric_len = F.length(F.regexp_extract(piece, r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?", 0))
@@ -144,8 +126,8 @@ def _decode_piece_lambda(piece: Column, names: Column) -> Column:
         return F.substring(piece, n + 1, 1 << 30)
 
     return (
-        F.when(F.length(dec) > 0, F.concat(_numeric_reference(dec, 10), rest(numeric_len)))
-        .when(F.length(hexa) > 0, F.concat(_numeric_reference(hexa, 16), rest(numeric_len)))
+        F.when(F.length(dec) > 0, F.concat(_numeric_reference(dec, 10, remap), rest(numeric_len)))
+        .when(F.length(hexa) > 0, F.concat(_numeric_reference(hexa, 16, remap), rest(numeric_len)))
         .when(F.length(name) == 0, F.concat(F.lit("&"), piece))
         .when(full.isNotNull(), F.concat(full, rest(F.length(name))))
         .when(

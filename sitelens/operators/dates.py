@@ -42,49 +42,70 @@ def extract_entities(texts: DataFrame) -> DataFrame:
     )
 
 
+def _first_time(elements: Column) -> Column:
+    return F.try_element_at(F.filter(elements, lambda e: e["tag"] == "time"), F.lit(1))
+
+
+def _time_pick(text_date: Column, attr_date: Column) -> Column:
+    source = F.when(text_date.isNotNull(), F.lit("text")).when(attr_date.isNotNull(), F.lit("attribute"))
+    return F.when(source.isNotNull(), F.struct(F.coalesce(text_date, attr_date).alias("date"), source.alias("source")))
+
+
 def time_date_of(elements: Column) -> Column:
     """struct(date, source) from the first time element: its text, else its
     datetime attribute; null when neither parses."""
-    first = F.try_element_at(F.filter(elements, lambda e: e["tag"] == "time"), F.lit(1))
-    parsed = F.struct(parse_date(first["text"]).alias("t"), parse_date(first["datetime"]).alias("a"))
-
-    def pick(p: Column) -> Column:
-        source = F.when(p["t"].isNotNull(), F.lit("text")).when(p["a"].isNotNull(), F.lit("attribute"))
-        return F.when(source.isNotNull(), F.struct(F.coalesce(p["t"], p["a"]).alias("date"), source.alias("source")))
-
-    return let(parsed, pick)
+    first = _first_time(elements)
+    parsed = F.transform(F.array(first["text"], first["datetime"]), parse_date)
+    return let(parsed, lambda p: _time_pick(p[0], p[1]))
 
 
 def candidates_of(text: Column) -> Column:
     """Array of struct(tier, pos, value, date): distinct pattern dates in order
-    of first occurrence, then every DATE entity."""
-    def tier(name: str, values: Column) -> Column:
-        return F.transform(
-            values,
-            lambda v, i: F.struct(F.lit(name).alias("tier"), i.cast("int").alias("pos"), v.alias("value"),
-                                  parse_date(v).alias("date")),
-        )
+    of first occurrence, then every DATE entity.  All values are parsed by one
+    ``transform`` so the date parser appears once in the plan."""
+    def body(x: Column) -> Column:
+        n_pattern = F.size(x["p"])
+
+        def one(v: Column, i: Column) -> Column:
+            is_pattern = i < n_pattern
+            return F.struct(
+                F.when(is_pattern, F.lit("pattern")).otherwise(F.lit("entity")).alias("tier"),
+                F.when(is_pattern, i).otherwise(i - n_pattern).cast("int").alias("pos"),
+                v.alias("value"),
+                parse_date(v).alias("date"),
+            )
+
+        return F.transform(F.concat(x["p"], x["e"]), one)
 
-    return F.concat(tier("pattern", F.array_distinct(dates_in(text))), tier("entity", date_entities_in(text)))
+    return let(F.struct(F.array_distinct(dates_in(text)).alias("p"), date_entities_in(text).alias("e")), body)
 
 
 def article_date_of(elements: Column, text: Column) -> Column:
     """struct(date, date_source): time element, else first parseable pattern
-    date, else first parseable DATE entity."""
-    def first_parsed(cands: Column, tier: str) -> Column:
-        return F.try_element_at(F.filter(cands, lambda c: (c["tier"] == tier) & c["date"].isNotNull()), F.lit(1))["date"]
+    date, else first parseable DATE entity.
 
-    tiers = F.struct(
-        time_date_of(elements)["date"].alias("time"),
-        let(candidates_of(text), lambda c: F.struct(first_parsed(c, "pattern").alias("p"), first_parsed(c, "entity").alias("e"))).alias("c"),
-    )
+    Every string that may give the date (the first time element's text and
+    attribute, the distinct pattern dates, the DATE entities) is parsed in one
+    ``transform``; the tiers are then read off by position.
+    """
+    first = _first_time(elements)
+    patterns_found = F.array_distinct(dates_in(text))
+    strings = F.concat(F.array(first["text"], first["datetime"]), patterns_found, date_entities_in(text))
+    parts = F.struct(F.transform(strings, parse_date).alias("d"), F.size(patterns_found).alias("np"))
+
+    def first_non_null(values: Column) -> Column:
+        return F.try_element_at(F.filter(values, lambda v: v.isNotNull()), F.lit(1))
 
     def pick(x: Column) -> Column:
+        d, n_pattern = x["d"], x["np"]
+        time = F.coalesce(d[0], d[1])
+        pattern = first_non_null(F.slice(d, 3, n_pattern))
+        entity = first_non_null(F.slice(d, n_pattern + 3, 1 << 30))
         source = (
-            F.when(x["time"].isNotNull(), F.lit("time"))
-            .when(x["c"]["p"].isNotNull(), F.lit("pattern"))
-            .when(x["c"]["e"].isNotNull(), F.lit("entity"))
+            F.when(time.isNotNull(), F.lit("time"))
+            .when(pattern.isNotNull(), F.lit("pattern"))
+            .when(entity.isNotNull(), F.lit("entity"))
         )
-        return F.struct(F.coalesce(x["time"], x["c"]["p"], x["c"]["e"]).alias("date"), source.alias("date_source"))
+        return F.struct(F.coalesce(time, pattern, entity).alias("date"), source.alias("date_source"))
 
-    return let(tiers, pick)
+    return let(parts, pick)

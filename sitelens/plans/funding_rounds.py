@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import markup
+from sitelens.functions.exprs import with_facts
 from sitelens.operators import dates, money
 from sitelens.sources import crawl, seeds
 
@@ -31,11 +32,13 @@ def page_round_facts(pages: DataFrame) -> DataFrame:
         markup.elements(html).alias("elements"),
         markup.visible_text(html).alias("text"),
     )
-    return with_parts.select(
-        "url",
-        money.funding_of(F.col("elements"), F.col("text")).alias("f"),
-        dates.article_date_of(F.col("elements"), F.col("text")).alias("d"),
-    ).select("url", "f.funding", "f.funding_source", "d.date", "d.date_source")
+    f = money.funding_of(F.col("elements"), F.col("text"))
+    d = dates.article_date_of(F.col("elements"), F.col("text"))
+    facts = F.struct(
+        f["funding"].alias("funding"), f["funding_source"].alias("funding_source"),
+        d["date"].alias("date"), d["date_source"].alias("date_source"),
+    )
+    return with_facts(with_parts, ["url"], facts)
 
 
 class RoundsPlan:

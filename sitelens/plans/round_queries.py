@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions import markup
 from sitelens.functions.dates import parse_date
+from sitelens.functions.exprs import present, with_facts
 from sitelens.operators import dates, money
 from sitelens.plans.funding_rounds import RoundsPlan, page_round_facts
 from sitelens.sources import crawl
@@ -55,28 +56,25 @@ def extract_dates(spark: SparkSession, base: str) -> DataFrame:
 def headline_money(spark: SparkSession, base: str) -> DataFrame:
     """First money phrase in a page's title or headings."""
     v = money.headline_money_of(markup.elements(F.col("html")))
-    return _loaded(spark, base).select("url", v.alias("value")).where(F.col("value").isNotNull())
+    return _loaded(spark, base).select("url", present(v).alias("value"))
 
 
 def body_money(spark: SparkSession, base: str) -> DataFrame:
     """First money phrase in a page's visible text."""
-    return _texts(spark, base).select("url", money.body_money_of(F.col("text")).alias("value")).where(
-        F.col("value").isNotNull()
-    )
+    return _texts(spark, base).select("url", present(money.body_money_of(F.col("text"))).alias("value"))
 
 
 def money_vote(spark: SparkSession, base: str) -> DataFrame:
     """Most frequent MONEY entity of a page, when counts are not all equal."""
     v = money.vote_of(money.money_entities_in(F.col("text")))
-    return _texts(spark, base).select("url", v["value"].alias("value"), v["n"].cast("bigint").alias("n")).where(
-        F.col("value").isNotNull()
+    return _texts(spark, base).select("url", present(v).alias("v")).select(
+        "url", "v.value", F.col("v.n").cast("bigint").alias("n")
     )
 
 
 def funding_amount(spark: SparkSession, base: str) -> DataFrame:
     """Funding amount per page: headline, else vote, else body."""
-    f = money.funding_of(F.col("elements"), F.col("text"))
-    return _parts(spark, base).select("url", f["funding"].alias("funding"), f["funding_source"].alias("funding_source"))
+    return with_facts(_parts(spark, base), ["url"], money.funding_of(F.col("elements"), F.col("text")))
 
 
 def number_words_to_digits(spark: SparkSession, base: str) -> DataFrame:
@@ -89,9 +87,7 @@ def number_words_to_digits(spark: SparkSession, base: str) -> DataFrame:
 def time_element_date(spark: SparkSession, base: str) -> DataFrame:
     """Date of the first time element of each page (text, else attribute)."""
     d = dates.time_date_of(markup.elements(F.col("html")))
-    return _loaded(spark, base).select("url", d["date"].alias("date"), d["source"].alias("source")).where(
-        F.col("date").isNotNull()
-    )
+    return _loaded(spark, base).select("url", present(d).alias("d")).select("url", "d.date", "d.source")
 
 
 def date_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -101,8 +97,7 @@ def date_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def article_date(spark: SparkSession, base: str) -> DataFrame:
     """Publication date per page: time element, else pattern, else entity."""
-    d = dates.article_date_of(F.col("elements"), F.col("text"))
-    return _parts(spark, base).select("url", d["date"].alias("date"), d["date_source"].alias("date_source"))
+    return with_facts(_parts(spark, base), ["url"], dates.article_date_of(F.col("elements"), F.col("text")))
 
 
 def normalize_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +153,9 @@ def funding_amount_value(spark: SparkSession, base: str) -> DataFrame:
 def approx_funding_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per currency."""
     r = funding_rounds(spark, base)
-    vals = r.join(amount_values(r), "funding").where(F.col("amount").isNotNull() & F.col("currency").isNotNull())
+    vals = r.select(
+        money.amount_value(F.col("funding")).alias("amount"), money.currency_code(F.col("funding")).alias("currency")
+    ).where(F.col("amount").isNotNull() & F.col("currency").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], 10000)
     return vals.groupBy("currency").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "currency", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99")
@@ -171,8 +168,9 @@ def monthly_funding(spark: SparkSession, base: str) -> DataFrame:
     first = r.groupBy("news_url").agg(F.min_by(F.struct("funding", "date"), F.col("link_id")).alias("r")).select(
         "news_url", "r.funding", "r.date"
     )
-    vals = amount_values(r)
-    joined = first.join(vals, "funding", "left")
+    joined = first.select(
+        "date", money.amount_value(F.col("funding")).alias("amount"), money.currency_code(F.col("funding")).alias("currency")
+    )
     return joined.groupBy(F.trunc(F.col("date").cast("date"), "month").alias("month"), "currency").agg(
         F.count(F.lit(1)).alias("rounds"), F.sum("amount").alias("total")
     )
