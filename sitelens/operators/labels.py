@@ -77,3 +77,19 @@ def link_label_quality(consensus: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows)).select(
         "category", "tp", "fp", "fn", ratio("tp", "fp").alias("precision"), ratio("tp", "fn").alias("recall")
     )
+
+
+# The consensus stated in SQL over the raw labels.
+PAGE_LABEL_CONSENSUS_SQL = r"""
+WITH cleaned AS (
+  SELECT url, kind, lower(regexp_replace(value, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS value
+  FROM page_labels),
+counted AS (
+  SELECT url, kind, value, count(*) AS n FROM cleaned GROUP BY url, kind, value),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url, kind ORDER BY n DESC, value) AS rk,
+         sum(n) OVER (PARTITION BY url, kind) AS votes
+  FROM counted)
+SELECT url, kind, value, CAST(votes AS BIGINT) AS votes, n / votes AS agreement
+FROM ranked WHERE rk = 1
+"""

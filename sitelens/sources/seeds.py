@@ -115,8 +115,8 @@ def dedup_seeds(company_sites: DataFrame) -> DataFrame:
 # News seeds in SQL (used to check the scan).
 SCAN_NEWS_SQL = r"""
 SELECT link_id,
-       NULLIF(regexp_replace(client_id, '^\s+|\s+$', '', 'g'), '') AS client_id,
-       regexp_replace(news_url, '^\s+|\s+$', '', 'g') AS news_url,
-       coalesce(regexp_matches(regexp_replace(news_url, '^\s+|\s+$', '', 'g'), '^https?://[^/?#]*\.'), false) AS valid
+       NULLIF(regexp_replace(client_id, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS client_id,
+       regexp_replace(news_url, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS news_url,
+       coalesce(regexp_matches(regexp_replace(news_url, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '^https?://[^/?#]*\.'), false) AS valid
 FROM news_links
 """
