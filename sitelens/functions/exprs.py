@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 
@@ -34,3 +36,35 @@ def present(value: Column) -> Column:
     by ``where(value IS NOT NULL)``, which the optimizer rewrites to compute it
     twice."""
     return F.explode(F.filter(F.array(value), lambda v: v.isNotNull()))
+
+
+def col(c: Column | str) -> Column:
+    """A column given as a Column or by name."""
+    return F.col(c) if isinstance(c, str) else c
+
+
+_PLAIN = (str, int, float, bool, type(None))
+
+
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression ``build`` returns when every argument is plain.
+
+    Builders of large expressions (text, elements, links of an HTML column)
+    cost many JVM calls each time they run.  When their inputs are named by
+    strings (column names, separators), the result does not depend on the
+    DataFrame it is used in, so it is built once per Spark context and shared
+    by every plan.  Calls with Column arguments are built afresh.
+    """
+    cache: dict = {}
+
+    @functools.wraps(build)
+    def wrapper(*args, **kwargs):
+        values = list(args) + list(kwargs.values())
+        if not all(isinstance(v, _PLAIN) for v in values):
+            return build(*args, **kwargs)
+        key = (id(SparkContext._active_spark_context), args, tuple(sorted(kwargs.items())))
+        if key not in cache:
+            cache[key] = build(*args, **kwargs)
+        return cache[key]
+
+    return wrapper

@@ -14,7 +14,7 @@ import html.entities
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitelens.functions.exprs import let
+from sitelens.functions.exprs import col, let, reusable
 
 # Comments, scripts and styles (with their content): invisible to readers.
 NOISE_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
@@ -148,13 +148,14 @@ def collapse_space(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
-def visible_text(html_col: Column, sep: str = " ") -> Column:
+@reusable
+def visible_text(html_col: Column | str, sep: str = " ") -> Column:
     """Visible text of a page: tags become ``sep``, references are decoded.
 
     Neighbouring tags with only white space between them give one separator,
     and white space is collapsed and trimmed at the end.
     """
-    s = strip_noise(html_col)
+    s = strip_noise(col(html_col))
     s = F.regexp_replace(s, TAG_PATTERN, _MARK)
     s = F.regexp_replace(s, r"(?U)\u0001(?:\s*\u0001)+", _MARK)
     s = decode_entities(s)
@@ -173,7 +174,8 @@ ELEMENT_PATTERN = r"(?is)<(title|h[1-6]|time)\b([^>]*)>(.*?)</\1\s*>"
 DATETIME_ATTR_PATTERN = r"""(?is)(?:^|\s)datetime\s*=\s*("[^"]*"|'[^']*')"""
 
 
-def elements(html_col: Column) -> Column:
+@reusable
+def elements(html_col: Column | str) -> Column:
     """Array of ``struct(pos, tag, text, datetime)`` in document order."""
     def zipped_of(cleaned: Column) -> Column:
         tags = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 1)
@@ -181,7 +183,7 @@ def elements(html_col: Column) -> Column:
         inners = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 3)
         return F.arrays_zip(tags.alias("tag"), attrs.alias("attrs"), inners.alias("inner"))
 
-    zipped = let(strip_noise(html_col), zipped_of)
+    zipped = let(strip_noise(col(html_col)), zipped_of)
 
     def one(z: Column) -> Column:
         quoted = F.regexp_extract(z["attrs"], DATETIME_ATTR_PATTERN, 1)
@@ -204,8 +206,9 @@ def _attr_value(quoted: Column, tag: Column) -> Column:
 HREF_PATTERN = r"""(?i)(?<![\w:.-])href\s*=\s*("[^"]*"|'[^']*')"""
 
 
-def hrefs(html_col: Column) -> Column:
+@reusable
+def hrefs(html_col: Column | str) -> Column:
     """Array of decoded href values in document order; empty and ``/`` skipped."""
-    quoted = F.regexp_extract_all(strip_noise(html_col), F.lit(HREF_PATTERN), 1)
+    quoted = F.regexp_extract_all(strip_noise(col(html_col)), F.lit(HREF_PATTERN), 1)
     values = F.transform(quoted, lambda q: decode_entities(F.regexp_replace(q, r"""^["']|["']$""", "")))
     return F.filter(values, lambda v: (v != "") & (v != "/"))

@@ -25,11 +25,12 @@ EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 def phone_pattern(separators: str = r"\s", min_group: int = 2, max_group: int = 10) -> str:
     """Phone candidate: a run of digit groups after a colon or white space.
 
-    Each group has ``min_group``..``max_group`` digits or parentheses and is
+    Each group has ``min_group``..``max_group`` digits (any script) or
+    parentheses and is
     followed by one or more ``separators`` (a regex character-class body) or
     the end of the text.
     """
-    group = r"[0-9()]{%d,%d}(?:[%s]+|\z)" % (min_group, max_group, separators)
+    group = r"[\d()]{%d,%d}(?:[%s]+|\z)" % (min_group, max_group, separators)
     return r"(?U)(?:[:\s]+|^)\+?(?:" + group + ")+"
 
 

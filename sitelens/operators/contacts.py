@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import patterns
+from sitelens.functions.exprs import col, reusable
 from sitelens.functions.rules import EMAIL_BLOCKLIST, PHONE_MAX_DIGITS, PHONE_MIN_DIGITS
 
 PHONE_TEXT_SEP = " _ "
 
 
-def emails_in(html: Column) -> Column:
+@reusable
+def emails_in(html: Column | str) -> Column:
     """Lower-cased addresses found anywhere in raw HTML, in order."""
-    return F.transform(F.regexp_extract_all(html, F.lit(patterns.EMAIL), 0), F.lower)
+    return F.transform(F.regexp_extract_all(col(html), F.lit(patterns.EMAIL), 0), F.lower)
 
 
 def email_allowed(value: Column, blocklist=EMAIL_BLOCKLIST) -> Column:
@@ -24,7 +26,7 @@ def email_allowed(value: Column, blocklist=EMAIL_BLOCKLIST) -> Column:
 def extract_emails(pages: DataFrame) -> DataFrame:
     return (
         pages.where(F.col("html").isNotNull())
-        .select("url", F.posexplode(emails_in(F.col("html"))).alias("pos", "value"))
+        .select("url", F.posexplode(emails_in("html")).alias("pos", "value"))
         .withColumn("pos", F.col("pos").cast("int"))
     )
 
@@ -65,9 +67,10 @@ def filter_phones(phones: DataFrame, lo: int = PHONE_MIN_DIGITS, hi: int = PHONE
     return phones.where(phone_length_ok(F.col("value"), lo, hi))
 
 
-def valid_phones_in(text: Column, lo: int = PHONE_MIN_DIGITS, hi: int = PHONE_MAX_DIGITS) -> Column:
+@reusable
+def valid_phones_in(text: Column | str, lo: int = PHONE_MIN_DIGITS, hi: int = PHONE_MAX_DIGITS) -> Column:
     """Normalised phone numbers of valid length in a page's text, in order."""
-    return F.filter(F.transform(phone_candidates(text), normalize_phone), lambda v: phone_length_ok(v, lo, hi))
+    return F.filter(F.transform(phone_candidates(col(text)), normalize_phone), lambda v: phone_length_ok(v, lo, hi))
 
 
 def prefer_international_array(values: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import patterns
-from sitelens.functions.exprs import let
+from sitelens.functions.exprs import col, let, reusable
 from sitelens.functions.dates import parse_date
 
 
@@ -80,7 +80,8 @@ def candidates_of(text: Column) -> Column:
     return let(F.struct(F.array_distinct(dates_in(text)).alias("p"), date_entities_in(text).alias("e")), body)
 
 
-def article_date_of(elements: Column, text: Column) -> Column:
+@reusable
+def article_date_of(elements: Column | str, text: Column | str) -> Column:
     """struct(date, date_source): time element, else first parseable pattern
     date, else first parseable DATE entity.
 
@@ -88,6 +89,7 @@ def article_date_of(elements: Column, text: Column) -> Column:
     attribute, the distinct pattern dates, the DATE entities) is parsed in one
     ``transform``; the tiers are then read off by position.
     """
+    elements, text = col(elements), col(text)
     first = _first_time(elements)
     patterns_found = F.array_distinct(dates_in(text))
     strings = F.concat(F.array(first["text"], first["datetime"]), patterns_found, date_entities_in(text))

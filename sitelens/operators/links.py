@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import markup, urls
+from sitelens.functions.exprs import col, reusable
 from sitelens.functions.rules import CATEGORY_KEYWORDS, NEAR_DUPLICATE_EDITS
 
 ANCHOR_SUFFIX = r"/#\S+$"
@@ -22,7 +23,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
     """Every quoted href value of every loaded page: url, pos, link."""
     return (
         pages.where(F.col("html").isNotNull())
-        .select("url", F.posexplode(markup.hrefs(F.col("html"))).alias("pos", "link"))
+        .select("url", F.posexplode(markup.hrefs("html")).alias("pos", "link"))
         .withColumn("pos", F.col("pos").cast("int"))
     )
 
@@ -50,20 +51,23 @@ def resolve_links(links: DataFrame, base_col: str = "url") -> DataFrame:
     return links.withColumn("link", urls.resolve(F.col("link"), F.col(base_col)))
 
 
-def base_links(html: Column, base: Column) -> Column:
+@reusable
+def base_links(html: Column | str, base: Column | str) -> Column:
     """Subpage links of one page as an array, in order.
 
     hrefs -> internal (prefix rule) -> not an asset -> first occurrence of each
     value -> resolved against the base's origin.
     """
+    base = col(base)
     fixed = F.transform(markup.hrefs(html), lambda h: internal_link(h, base))
     kept = F.filter(fixed, lambda h: h.isNotNull() & ~urls.is_asset(h))
     return F.transform(F.array_distinct(kept), lambda h: urls.resolve(h, base))
 
 
-def link_categories(link: Column) -> Column:
+@reusable
+def link_categories(link: Column | str) -> Column:
     """Array of the categories (contact, legal, about) whose keywords occur."""
-    text = urls.decoded_lower_path(link)
+    text = urls.decoded_lower_path(col(link))
     hits = [
         F.when(F.exists(F.array(*[F.lit(k) for k in words]), lambda k: text.contains(k)), F.lit(cat))
         for cat, words in CATEGORY_KEYWORDS.items()
@@ -73,7 +77,7 @@ def link_categories(link: Column) -> Column:
 
 def classify_links(links: DataFrame) -> DataFrame:
     """One row per link and matching category (links without one give none)."""
-    return links.select("*", F.explode(link_categories(F.col("link"))).alias("category"))
+    return links.select("*", F.explode(link_categories("link")).alias("category"))
 
 
 def _near(u: Column, kept: Column, max_distance: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import patterns
-from sitelens.functions.exprs import let
+from sitelens.functions.exprs import col, let, reusable
 from sitelens.functions.rules import CURRENCIES, CURRENCY_CODES, NUMBER_WORDS
 from sitelens.operators.text import HEADING_TAGS
 
@@ -60,8 +60,10 @@ def vote_of(mentions: Column) -> Column:
     return let(let(mentions, count_all), pick)
 
 
-def funding_of(elements: Column, text: Column) -> Column:
+@reusable
+def funding_of(elements: Column | str, text: Column | str) -> Column:
     """struct(funding, funding_source) by fallback headline -> vote -> body."""
+    elements, text = col(elements), col(text)
     tiers = F.struct(
         headline_money_of(elements).alias("head"),
         vote_of(money_entities_in(text))["value"].alias("vote"),

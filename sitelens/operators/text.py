@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import markup
+from sitelens.functions.exprs import reusable
 from sitelens.functions.rules import DESCRIPTION_MIN_WORDS
 
 HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -19,7 +20,7 @@ HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 def page_text(pages: DataFrame, sep: str = " ") -> DataFrame:
     """Visible text of each page with ``sep`` between text nodes."""
     return pages.where(F.col("html").isNotNull()).select(
-        "url", markup.visible_text(F.col("html"), sep).alias("text")
+        "url", markup.visible_text("html", sep).alias("text")
     )
 
 
@@ -27,7 +28,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     """Title, h1-h6 and time elements in document order: url, pos, tag, text, datetime."""
     return (
         pages.where(F.col("html").isNotNull())
-        .select("url", F.posexplode(markup.elements(F.col("html"))).alias("pos", "e"))
+        .select("url", F.posexplode(markup.elements("html")).alias("pos", "e"))
         .select("url", F.col("pos").cast("int").alias("pos"), "e.tag", "e.text", "e.datetime")
     )
 
@@ -46,6 +47,7 @@ def descriptive_headings(elements: DataFrame, min_words: int = DESCRIPTION_MIN_W
     return elements.where(is_descriptive(F.col("tag"), F.col("text"), min_words)).select("url", "pos", "tag", "text")
 
 
+@reusable
 def first_description(html, min_words: int = DESCRIPTION_MIN_WORDS):
     """Text of the first descriptive heading of a page, as a column expression."""
     found = F.filter(markup.elements(html), lambda e: is_descriptive(e["tag"], e["text"], min_words))
@@ -55,5 +57,5 @@ def first_description(html, min_words: int = DESCRIPTION_MIN_WORDS):
 def page_description(pages: DataFrame, min_words: int = DESCRIPTION_MIN_WORDS) -> DataFrame:
     """One row per loaded page: its first heading with enough words, or null."""
     return pages.where(F.col("html").isNotNull()).select(
-        "url", first_description(F.col("html"), min_words).alias("candidate_description")
+        "url", first_description("html", min_words).alias("candidate_description")
     )

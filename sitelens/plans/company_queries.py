@@ -76,7 +76,7 @@ def company_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def _homepage_docs(plan: SitePlan) -> DataFrame:
     """(website, text) of each distinct seeded site's loaded homepage."""
-    return plan.home_pages.select("website", markup.visible_text(F.col("html")).alias("text"))
+    return plan.home_pages.select("website", markup.visible_text("html").alias("text"))
 
 
 def description_keywords(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +112,7 @@ def near_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of loaded pages whose 5-token shingle sets have Jaccard >= 0.7."""
     ensure_checkpoint_dir(spark)
     pages = crawl.loaded_pages(Tables(spark, base).crawl_pages)
-    texts = pages.select("url", markup.visible_text(F.col("html")).alias("text"))
+    texts = pages.select("url", markup.visible_text("html").alias("text"))
     return similarity.near_duplicate_pairs(texts)
 
 
@@ -127,7 +127,7 @@ def language_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the function-word language rule against human labels."""
     t = Tables(spark, base)
     pages = crawl.loaded_pages(t.crawl_pages)
-    texts = pages.select("url", markup.visible_text(F.col("html")).alias("text"))
+    texts = pages.select("url", markup.visible_text("html").alias("text"))
     langs = language.page_language(texts, t.stopwords)
     return labels.language_accuracy(labels.label_consensus(t.page_labels), langs)
 

@@ -26,14 +26,13 @@ ROUND_COLUMNS = ["link_id", "client_id", "news_url", "funding", "funding_source"
 
 def page_round_facts(pages: DataFrame) -> DataFrame:
     """Per loaded page: url, funding (number words not converted), funding_source, date, date_source."""
-    html = F.col("html")
     with_parts = pages.select(
         "url",
-        markup.elements(html).alias("elements"),
-        markup.visible_text(html).alias("text"),
+        markup.elements("html").alias("elements"),
+        markup.visible_text("html").alias("text"),
     )
-    f = money.funding_of(F.col("elements"), F.col("text"))
-    d = dates.article_date_of(F.col("elements"), F.col("text"))
+    f = money.funding_of("elements", "text")
+    d = dates.article_date_of("elements", "text")
     facts = F.struct(
         f["funding"].alias("funding"), f["funding_source"].alias("funding_source"),
         d["date"].alias("date"), d["date_source"].alias("date_source"),

@@ -28,7 +28,7 @@ def _consensus(t: Tables, kind: str) -> DataFrame:
 
 def _page_texts(t: Tables) -> DataFrame:
     pages = crawl.loaded_pages(t.crawl_pages)
-    return pages.select("url", "host", markup.visible_text(F.col("html")).alias("text"))
+    return pages.select("url", "host", markup.visible_text("html").alias("text"))
 
 
 def page_language_model(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
@@ -79,7 +79,7 @@ def site_sector_model(spark: SparkSession, base: str) -> tuple[PipelineModel, Da
     """Sector classifier over homepage words, trained on labelled homepages."""
     t = Tables(spark, base)
     plan = SitePlan(t.company_sites, t.crawl_pages, t.stopwords)
-    words = classify.word_tokens(markup.visible_text(F.col("html")))
+    words = classify.word_tokens(markup.visible_text("html"))
     homes = plan.home_pages.select("website", F.filter(words, lambda w: F.length(w) >= 4).alias("tokens"))
     labelled = homes.join(_consensus(t, "sector").withColumnRenamed("url", "website"), "website").withColumn(
         "id", F.col("website")

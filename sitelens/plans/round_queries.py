@@ -28,13 +28,12 @@ def _loaded(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, base: str) -> DataFrame:
-    return _loaded(spark, base).select("url", markup.visible_text(F.col("html")).alias("text"))
+    return _loaded(spark, base).select("url", markup.visible_text("html").alias("text"))
 
 
 def _parts(spark: SparkSession, base: str) -> DataFrame:
-    html = F.col("html")
     return _loaded(spark, base).select(
-        "url", markup.elements(html).alias("elements"), markup.visible_text(html).alias("text")
+        "url", markup.elements("html").alias("elements"), markup.visible_text("html").alias("text")
     )
 
 
@@ -55,7 +54,7 @@ def extract_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def headline_money(spark: SparkSession, base: str) -> DataFrame:
     """First money phrase in a page's title or headings."""
-    v = money.headline_money_of(markup.elements(F.col("html")))
+    v = money.headline_money_of(markup.elements("html"))
     return _loaded(spark, base).select("url", present(v).alias("value"))
 
 
@@ -74,7 +73,7 @@ def money_vote(spark: SparkSession, base: str) -> DataFrame:
 
 def funding_amount(spark: SparkSession, base: str) -> DataFrame:
     """Funding amount per page: headline, else vote, else body."""
-    return with_facts(_parts(spark, base), ["url"], money.funding_of(F.col("elements"), F.col("text")))
+    return with_facts(_parts(spark, base), ["url"], money.funding_of("elements", "text"))
 
 
 def number_words_to_digits(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +85,7 @@ def number_words_to_digits(spark: SparkSession, base: str) -> DataFrame:
 
 def time_element_date(spark: SparkSession, base: str) -> DataFrame:
     """Date of the first time element of each page (text, else attribute)."""
-    d = dates.time_date_of(markup.elements(F.col("html")))
+    d = dates.time_date_of(markup.elements("html"))
     return _loaded(spark, base).select("url", present(d).alias("d")).select("url", "d.date", "d.source")
 
 
@@ -97,7 +96,7 @@ def date_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def article_date(spark: SparkSession, base: str) -> DataFrame:
     """Publication date per page: time element, else pattern, else entity."""
-    return with_facts(_parts(spark, base), ["url"], dates.article_date_of(F.col("elements"), F.col("text")))
+    return with_facts(_parts(spark, base), ["url"], dates.article_date_of("elements", "text"))
 
 
 def normalize_dates(spark: SparkSession, base: str) -> DataFrame:

@@ -89,7 +89,7 @@ def page_language(spark: SparkSession, base: str) -> DataFrame:
 def host_languages(spark: SparkSession, base: str) -> DataFrame:
     """Number of loaded pages per host and language."""
     pages = loaded_pages(spark, base)
-    texts = pages.select("url", "host", markup.visible_text(F.col("html")).alias("text"))
+    texts = pages.select("url", "host", markup.visible_text("html").alias("text"))
     langs = language.page_language(texts.select("url", "text"), Tables(spark, base).stopwords)
     return (
         texts.select("url", "host").join(langs, "url")
@@ -215,7 +215,7 @@ def site_contacts(spark: SparkSession, base: str) -> DataFrame:
 def distinct_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Exact repeats of a mention within a page collapsed: first pos and count."""
     pages = loaded_pages(spark, base)
-    html = F.col("html")
+    html = "html"
     body = markup.visible_text(html)
     phone_text = markup.visible_text(html, contacts.PHONE_TEXT_SEP)
     kinds = F.array(
