@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.plans.funding_rounds import RoundsPlan
-from sitelens.plans.site_profiles import SitePlan
+from sitelens.plans.site_profiles import SitePlan, unloaded
 from sitelens.sources import seeds, sinks
 from sitelens.sources.tables import Tables
 
@@ -42,16 +42,7 @@ def site_missing_pages(plan: SitePlan) -> DataFrame:
 def news_missing_pages(plan: RoundsPlan) -> DataFrame:
     """News seed URLs that did not load (kind news)."""
     urls = plan.seeds.select(F.lit("news").alias("kind"), F.col("news_url").alias("ref"), F.col("news_url").alias("url")).distinct()
-    f = plan.fetches.select("url", "loaded", "error")
-    return (
-        urls.join(f, "url", "left")
-        .where(F.col("loaded").isNull() | ~F.col("loaded"))
-        .select(
-            "kind", "ref", "url",
-            F.when(F.col("loaded").isNull(), F.lit("not_crawled")).otherwise(F.lit("failed")).alias("reason"),
-            F.when(F.col("loaded").isNotNull(), F.col("error")).alias("error"),
-        )
-    )
+    return unloaded(urls, plan.crawl_pages).select("kind", "ref", "url", "reason", "error")
 
 
 def run_site_profiles(spark: SparkSession, base: str, out: str, side: str | None = None) -> tuple[DataFrame, bool]:

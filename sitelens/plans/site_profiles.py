@@ -2,13 +2,12 @@
 
 Stages and their exchanges:
 
-1. Snapshot: ``crawl_pages`` restricted to the hosts of the seeded sites
-   and of their English variants (every page the job reads lives there;
-   news hosts are skipped), then aggregated on ``url`` (the only shuffle of
-   HTML).  The snapshot is used by several stages, so it is persisted on
-   disk: it is computed once, keeps its hash partitioning on ``url`` (later
-   joins move only the small side, or broadcast it when adaptive execution
-   measures it small enough), and lost blocks are recomputed from lineage.
+1. Snapshot: ``crawl_pages`` restricted to the hosts of the seeded sites and
+   of their English variants (every page the job reads lives there, so news
+   hosts are skipped), aggregated on ``url`` (the only shuffle of HTML).
+   Every later join with the snapshot is on ``url``; the snapshot side keeps
+   its partitioning, so only the small side (seeds, bases, frontier) moves,
+   or is broadcast when adaptive execution measures it small enough.
 2. Homepages: valid seeds joined to loaded pages; language and description
    are computed on the joined rows (only homepages are read).
 3. Subpage links: the homepage and, for non-English sites, two English
@@ -26,7 +25,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +47,11 @@ class SitePlan:
     """Lazily built DataFrames of the site-profile job over one snapshot."""
 
     def __init__(self, company_sites: DataFrame, crawl_pages: DataFrame, stopwords: DataFrame,
-                 cap: int = FRONTIER_CAP, persist: bool = False):
+                 cap: int = FRONTIER_CAP):
         self.company_sites = company_sites
         self.crawl_pages = crawl_pages
         self.stopwords = stopwords
         self.cap = cap
-        self.persist = persist
 
     # -- snapshot and seeds ---------------------------------------------------
     @cached_property
@@ -67,14 +64,8 @@ class SitePlan:
 
     @cached_property
     def fetches(self) -> DataFrame:
-        site_crawl = self.crawl_pages.join(self.site_hosts, "host", "left_semi")
-        snapshot = crawl.latest_fetches(site_crawl)
-        return snapshot.persist(StorageLevel.DISK_ONLY) if self.persist else snapshot
-
-    def release(self) -> None:
-        """Drop the persisted snapshot once the job's results are written."""
-        if "fetches" in self.__dict__:
-            self.fetches.unpersist()
+        """Snapshot of the pages on the sites' hosts (the only pages the job reads)."""
+        return crawl.latest_fetches(self.crawl_pages.join(self.site_hosts, "host", "left_semi"))
 
     @cached_property
     def loaded(self) -> DataFrame:
@@ -129,19 +120,12 @@ class SitePlan:
 
     @cached_property
     def subpage_links(self) -> DataFrame:
-        """website, variant, base_url, pos, link of every kept link per base.
-
-        Links are extracted from each base page once, next to its HTML (the
-        pages are a semi-join of the snapshot with the base URLs, so the HTML
-        keeps its partitioning and only the URL list may be broadcast); the
-        compact link arrays are then joined to the (site, variant) bases.
-        """
-        base_urls = self.bases.select(F.col("base_url").alias("url")).distinct()
-        ok = self.loaded.where(F.col("status") == 200).join(base_urls, "url", "left_semi")
-        page_links = ok.select(F.col("url").alias("base_url"), links.base_links("html", "url").alias("links"))
+        """website, variant, base_url, pos, link of every kept link per base."""
+        ok = self.loaded.where(F.col("status") == 200).select(F.col("url").alias("base_url"), "html")
         return (
-            self.bases.join(page_links, "base_url")
-            .select("website", "variant", "base_url", F.posexplode("links").alias("pos", "link"))
+            self.bases.join(ok, "base_url")
+            .select("website", "variant", "base_url",
+                    F.posexplode(links.base_links("html", "base_url")).alias("pos", "link"))
             .withColumn("pos", F.col("pos").cast("int"))
         )
 
@@ -190,33 +174,21 @@ class SitePlan:
         )
 
     @cached_property
-    def frontier_facts(self) -> DataFrame:
-        """Per loaded frontier page: url, status, fetch_id, emails (filtered) and
-        phones (normalised, valid length).
-
-        Contacts are extracted once per page next to its HTML: the pages are a
-        semi-join of the snapshot with the frontier URLs, so the HTML side
-        keeps its partitioning and only the URL list may be broadcast.
-        """
-        urls = self.frontier.select("url").distinct()
-        pages = self.loaded.join(urls, "url", "left_semi")
-        return pages.select(
-            "url", "status", "fetch_id",
-            F.filter(contacts.emails_in("html"), lambda e: contacts.email_allowed(e)).alias("emails"),
-            contacts.valid_phones_in(markup.visible_text("html", contacts.PHONE_TEXT_SEP)).alias("phones"),
-        )
+    def frontier_joined(self) -> DataFrame:
+        return self.frontier.select("website", "url").join(self.loaded, "url")
 
     @cached_property
     def frontier_pages(self) -> DataFrame:
-        return self.frontier.select("website", "url").join(self.frontier_facts, "url").select(
-            "website", "url", "status", "fetch_id"
-        )
+        return self.frontier_joined.select("website", "url", "status", "fetch_id")
 
     @cached_property
     def page_contacts(self) -> DataFrame:
         """website, url, emails (filtered), phones (normalised, valid length)."""
-        return self.frontier.select("website", "url").join(self.frontier_facts, "url").select(
-            "website", "url", "emails", "phones"
+        return self.frontier_joined.select(
+            "website",
+            "url",
+            F.filter(contacts.emails_in("html"), lambda e: contacts.email_allowed(e)).alias("emails"),
+            contacts.valid_phones_in(markup.visible_text("html", contacts.PHONE_TEXT_SEP)).alias("phones"),
         )
 
     @cached_property
@@ -258,11 +230,17 @@ class SitePlan:
     # -- rejects ---------------------------------------------------------------
     def unloaded(self, urls: DataFrame) -> DataFrame:
         """Rows of ``urls`` (with ``url``) that have no loaded page, with reason and error."""
-        f = self.fetches.select("url", "loaded", "error")
-        return (
-            urls.join(f, "url", "left")
-            .where(F.col("loaded").isNull() | ~F.col("loaded"))
-            .withColumn("reason", F.when(F.col("loaded").isNull(), F.lit("not_crawled")).otherwise(F.lit("failed")))
-            .withColumn("error", F.when(F.col("reason") == "failed", F.col("error")))
-            .drop("loaded")
-        )
+        return unloaded(urls, self.crawl_pages)
+
+
+def unloaded(urls: DataFrame, crawl_pages: DataFrame) -> DataFrame:
+    """Rows of ``urls`` (with ``url``) without a loaded page: reason
+    ``not_crawled`` (no fetch at all) or ``failed``, and the chosen fetch's error."""
+    f = crawl.fetch_states(crawl_pages)
+    return (
+        urls.join(f, "url", "left")
+        .where(F.col("loaded").isNull() | ~F.col("loaded"))
+        .withColumn("reason", F.when(F.col("loaded").isNull(), F.lit("not_crawled")).otherwise(F.lit("failed")))
+        .withColumn("error", F.when(F.col("reason") == "failed", F.col("error")))
+        .drop("loaded")
+    )

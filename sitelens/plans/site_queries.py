@@ -258,7 +258,7 @@ def crawl_rejects(spark: SparkSession, base: str) -> DataFrame:
     """One row per seed row that gives no output, with the reason."""
     t = Tables(spark, base)
     plan = SitePlan(t.company_sites, t.crawl_pages, t.stopwords)
-    fetches = plan.fetches.select("url", "loaded")
+    fetches = crawl.fetch_states(t.crawl_pages).select("url", "loaded")
     sites = seeds.scan_sites(t.company_sites).join(
         t.company_sites.select("listing_id", F.col("website").alias("raw")), "listing_id"
     ).select(F.lit("sites").alias("source"), F.col("listing_id").alias("id"), "raw", "valid", F.col("website").alias("url"))

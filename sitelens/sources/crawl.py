@@ -5,11 +5,7 @@ rows stored in arrival order, not fetch order.  The snapshot keeps, per URL,
 the latest fetch that loaded (non-null html), else the latest fetch at all.
 
 Plan: one hash-partitioned aggregation on ``url`` taking the maximum of a
-struct ordered by (loaded, fetched_at, fetch_id).  Its rows leave through a
-generator, which keeps later filters (a join's ``url IS NOT NULL``, a status
-test) above the aggregation: every use of the snapshot in one query then has
-the same plan below that point, so Spark runs its shuffle once and reuses it
-instead of scanning and aggregating the HTML again for each use.  Identical re-delivered rows
+struct ordered by (loaded, fetched_at, fetch_id).  Identical re-delivered rows
 collapse in the map-side partial aggregate before the shuffle, and the result
 stays hash-partitioned on ``url``, so every later join or grouping on ``url``
 reuses that partitioning instead of shuffling the HTML again.
@@ -36,13 +32,26 @@ def latest_fetches(crawl: DataFrame) -> DataFrame:
             F.col("html"),
         )
     ).alias("best")
-    chosen = F.struct(
-        F.col("url"), F.col("best.host").alias("host"), F.col("best.fetch_id").alias("fetch_id"),
-        F.col("best.status").alias("status"), F.col("best.html").alias("html"),
-        F.col("best.fetched_at").alias("fetched_at"), F.col("best.error").alias("error"),
-        F.col("best.loaded").alias("loaded"),
+    return crawl.groupBy("url").agg(best).select(
+        "url",
+        "best.host",
+        "best.fetch_id",
+        "best.status",
+        "best.html",
+        "best.fetched_at",
+        "best.error",
+        "best.loaded",
     )
-    return crawl.groupBy("url").agg(best).select(F.inline(F.array(chosen)))
+
+
+def fetch_states(crawl: DataFrame) -> DataFrame:
+    """Per URL: ``loaded`` (any fetch has html) and the ``error`` of the fetch
+    the snapshot chooses.  The same choice as :func:`latest_fetches`, without
+    carrying the HTML, for reject tables."""
+    best = F.max(
+        F.struct(F.col("html").isNotNull().alias("loaded"), "fetched_at", "fetch_id", "error")
+    ).alias("best")
+    return crawl.groupBy("url").agg(best).select("url", "best.loaded", "best.error")
 
 
 def latest_pages(crawl: DataFrame) -> DataFrame:
