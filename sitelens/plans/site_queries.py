@@ -328,3 +328,12 @@ def approx_email_domains(spark: SparkSession, base: str) -> DataFrame:
             F.approx_count_distinct("url", 0.01).cast("double").alias("pages"),
         )
     )
+
+
+# Seeds whose homepage loads, in SQL over the raw tables.
+SEED_PAGES_SQL = """
+SELECT s.listing_id, s.website, p.status, p.fetch_id, length(p.html) AS html_chars
+FROM (""" + seeds.SCAN_SITES_SQL + """) s
+JOIN (""" + crawl.LATEST_PAGES_SQL + """) p ON p.url = s.website
+WHERE s.valid AND p.html IS NOT NULL
+"""

@@ -120,3 +120,37 @@ SELECT link_id,
        coalesce(regexp_matches(regexp_replace(news_url, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '^https?://[^/?#]*\.'), false) AS valid
 FROM news_links
 """
+
+
+# Site seeds in SQL: the same normalisation and validity rule as scan_sites.
+SCAN_SITES_SQL = r"""
+WITH trimmed AS (
+  SELECT listing_id, client_id, regexp_replace(website, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS w
+  FROM company_sites),
+schemed AS (
+  SELECT *, CASE WHEN strpos(w, '://') > 0 THEN w ELSE 'https://' || w END AS ws FROM trimmed),
+parts AS (
+  SELECT *,
+         lower(regexp_extract(ws, '^([^:/?#\s]+)://([^/?#]*)(.*)$', 1)) AS sch,
+         lower(regexp_extract(ws, '^([^:/?#\s]+)://([^/?#]*)(.*)$', 2)) AS h,
+         regexp_extract(ws, '^([^:/?#\s]+)://([^/?#]*)(.*)$', 3) AS rest
+  FROM schemed),
+checked AS (
+  SELECT *, coalesce(w <> '' AND sch IN ('http', 'https')
+                     AND regexp_full_match(h, '(?:[a-z0-9-]+\.)+[a-z]{2,}'), false) AS valid
+  FROM parts)
+SELECT listing_id, client_id,
+       CASE WHEN valid THEN sch || '://' || h || CASE WHEN rest = '' THEN '/' ELSE rest END END AS website,
+       CASE WHEN valid THEN h END AS host,
+       valid
+FROM checked
+"""
+
+DEDUP_SEEDS_SQL = """
+SELECT website, list_sort(list(listing_id)) AS listing_ids,
+       coalesce(list_sort(list(DISTINCT client_id) FILTER (WHERE client_id IS NOT NULL)), []::VARCHAR[]) AS client_ids,
+       count(*) AS n
+FROM (""" + SCAN_SITES_SQL + """) s
+WHERE valid
+GROUP BY website
+"""

@@ -14,6 +14,10 @@ CASES = [
     ("latest_pages", site_queries.latest_pages, crawl.LATEST_PAGES_SQL, ["url", "fetch_id", "status"]),
     ("ok_pages", site_queries.ok_pages, crawl.OK_PAGES_SQL, ["url", "status"]),
     ("scan_news", site_queries.scan_news, seeds.SCAN_NEWS_SQL, ["link_id", "client_id", "news_url", "valid"]),
+    ("scan_sites", site_queries.scan_sites, seeds.SCAN_SITES_SQL, ["listing_id", "client_id", "website", "host", "valid"]),
+    ("dedup_seeds", site_queries.dedup_seeds, seeds.DEDUP_SEEDS_SQL, ["website", "listing_ids", "client_ids", "n"]),
+    ("seed_pages", site_queries.seed_pages, site_queries.SEED_PAGES_SQL,
+     ["listing_id", "website", "status", "fetch_id", "html_chars"]),
     ("page_label_consensus", company_queries.page_label_consensus, labels.PAGE_LABEL_CONSENSUS_SQL,
      ["url", "kind", "value", "votes"]),
     ("host_fetch_daily_stream", stream_queries.host_fetch_daily_stream, crawl_stream.HOST_FETCH_DAILY_SQL,
@@ -41,10 +45,14 @@ def test_query_matches_sql(spark, data_root, folder, name, query, sql, cols):
         import pandas as pd
 
         def cell(v):
-            if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)):
+            if v is None or (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)):
                 return None
             if isinstance(v, pd.Timestamp) and v == v.normalize():
                 return str(v.date())
+            if hasattr(v, "tolist"):
+                v = v.tolist()
+            if isinstance(v, (list, tuple)):
+                return str([None if x is None else str(x) for x in v])
             if isinstance(v, float) and v.is_integer():
                 return str(int(v))
             return str(v)
