@@ -56,12 +56,16 @@ def _site_hosts(t: Tables) -> DataFrame:
 
 
 def page_type_model(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Page-type classifier over URL path tokens and page words."""
+    """Page-type classifier over the URL path tokens of each page.
+
+    The path carries the type in every language (kontakt, impressum,
+    datenschutz, qui-nous-sommes, ...) and the depth marker tells homepages
+    apart; adding the page words as features lowered held-out macro F1
+    (0.80 against 0.88), as body text is dominated by shared site templates.
+    """
     t = Tables(spark, base)
-    pages = _page_texts(t).join(_site_hosts(t), "host", "left_semi")
-    rows = pages.select(
-        "url", F.concat(classify.url_tokens(F.col("url")), classify.word_tokens(F.col("text"), "w:")).alias("tokens")
-    )
+    pages = crawl.loaded_pages(t.crawl_pages).select("url", "host").join(_site_hosts(t), "host", "left_semi")
+    rows = pages.select("url", classify.url_tokens(F.col("url")).alias("tokens"))
     labelled = rows.join(_consensus(t, "page_type").where(F.col("label").isin(*PAGE_TYPES)), "url").withColumn("id", F.col("url"))
     train, holdout = classify.split_labelled(labelled)
     return classify.fit_classifier(train), holdout, rows
