@@ -80,11 +80,21 @@ def learned_page_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_sector_model(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Sector classifier over homepage words, trained on labelled homepages."""
+    """Sector classifier over homepage content words, trained on labelled homepages.
+
+    Function words of every language are removed first (``StopWordsRemover``
+    with the stop-word table, which has a fixed size, so its words are read
+    once into the model), leaving the sector vocabulary to the features.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
     t = Tables(spark, base)
     plan = SitePlan(t.company_sites, t.crawl_pages, t.stopwords)
+    function_words = [r.w for r in t.stopwords.select(F.lower("word").alias("w")).distinct().collect()]
     words = classify.word_tokens(markup.visible_text("html"))
-    homes = plan.home_pages.select("website", F.filter(words, lambda w: F.length(w) >= 4).alias("tokens"))
+    homes = plan.home_pages.select("website", F.filter(words, lambda w: F.length(w) >= 3).alias("words"))
+    remover = StopWordsRemover(inputCol="words", outputCol="tokens", stopWords=function_words, caseSensitive=True)
+    homes = remover.transform(homes).drop("words")
     labelled = homes.join(_consensus(t, "sector").withColumnRenamed("url", "website"), "website").withColumn(
         "id", F.col("website")
     )
