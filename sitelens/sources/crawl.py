@@ -55,7 +55,7 @@ def fetch_states(crawl: DataFrame) -> DataFrame:
 
 
 def latest_pages(crawl: DataFrame) -> DataFrame:
-    """Crawl snapshot with the contract columns."""
+    """Crawl snapshot: one row per URL with the chosen fetch's columns."""
     return latest_fetches(crawl).select(*SNAPSHOT_COLUMNS)
 
 
