@@ -166,3 +166,25 @@ def test_company_facts_one_row_per_client(spark, odd):
     facts = company_queries.company_facts(spark, odd)
     assert facts.select("client_id").distinct().count() == facts.count()
     assert facts.where(F.col("client_id").isNull()).count() == 0
+
+
+def test_profile_changes_against_snapshots(spark, odd):
+    from sitelens.plans import learned_queries
+    from sitelens.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    lo, hi = t.crawl_pages.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    t1 = lo + (hi - lo) / 2
+    changes = {r.listing_id: r for r in learned_queries.profile_changes(spark, odd, t1, hi).collect()}
+    old = {r.listing_id: r for r in learned_queries._snapshot_profiles(t, t1).collect()}
+    new = {r.listing_id: r for r in learned_queries._snapshot_profiles(t, hi).collect()}
+    for lid in set(old) | set(new):
+        if lid not in old:
+            assert changes[lid].change == "added"
+        elif lid not in new:
+            assert changes[lid].change == "removed"
+        elif old[lid] != new[lid]:
+            differing = [c for c in old[lid].asDict() if old[lid][c] != new[lid][c]]
+            assert changes[lid].change == "changed" and changes[lid].fields == differing
+        else:
+            assert lid not in changes
