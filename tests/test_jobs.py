@@ -188,3 +188,39 @@ def test_profile_changes_against_snapshots(spark, odd):
             assert changes[lid].change == "changed" and changes[lid].fields == differing
         else:
             assert lid not in changes
+
+
+def test_frontier_cap_keeps_categorised_links(spark):
+    """A made-up site whose homepage has 25 dissimilar links, only the 23rd
+    categorised: the frontier is the first 20, the 23rd and the homepage."""
+    import datetime as dt
+    import hashlib
+
+    from sitelens.plans.site_profiles import SitePlan
+
+    site = "https://acme.test/"
+    paths = ["/" + hashlib.md5(str(i).encode()).hexdigest()[:12] for i in range(25)]
+    paths[22] = "/kontakt-" + paths[22][1:]
+    body = "<h1>We make the best things for you</h1>" + "".join(f'<a href="{p}">x</a>' for p in paths)
+    when = dt.datetime(2026, 5, 1)
+    crawl_rows = [(1, site, "acme.test", 200, body, when, when, None)]
+    crawl_rows += [(10 + i, "https://acme.test" + p, "acme.test", 200, f"<p>page {i}</p>", when, when, None)
+                   for i, p in enumerate(paths)]
+    crawl_df = spark.createDataFrame(
+        crawl_rows,
+        "fetch_id bigint, url string, host string, status int, html string, fetched_at timestamp, "
+        "ingested_at timestamp, error string",
+    )
+    sites = spark.createDataFrame([(1, "7", "Acme", site, "DE", when)],
+                                  "listing_id bigint, client_id string, company_name string, website string, "
+                                  "country string, listed_at timestamp")
+    stop = spark.createDataFrame([("en", w) for w in ("we", "the", "for", "you")], "lang string, word string")
+    plan = SitePlan(sites, crawl_df, stop)
+    frontier = {r.url: (r.in_cap, r.categorised, r.is_home) for r in plan.frontier.collect()}
+    assert len(frontier) == 22
+    assert frontier[site] == (False, False, True)
+    assert frontier["https://acme.test" + paths[22]] == (False, True, False)
+    assert all(frontier["https://acme.test" + p][0] for p in paths[:20])
+    profile = plan.profiles.first()
+    assert profile.candidate_description == "We make the best things for you"
+    assert profile.contact_pages == ["https://acme.test" + paths[22]]
