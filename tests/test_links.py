@@ -61,3 +61,33 @@ def test_classify_ignores_host_and_decodes(spark):
         ("https://a.test/%C3%9Cber-uns", "about"), ("https://a.test/Legal/Contact", "contact"),
         ("https://a.test/Legal/Contact", "legal"), ("https://a.test/emissions-report", "about"),
     ]
+
+
+def _edit_distance(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_near_walk_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    sites = {f"s{k}": ["/" + "".join(rng.choice("abé") for _ in range(rng.randint(1, 6))) for _ in range(rng.randint(1, 15))]
+             for k in range(30)}
+    rows = [(s, 0, i, v) for s, vs in sites.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "website string, variant int, pos int, link string")
+    got = {}
+    for r in links.walk_site_links(df, anchors=False).orderBy("website", "pos").collect():
+        got.setdefault(r.website, []).append(r.link)
+    for s, vs in sites.items():
+        kept = []
+        for v in vs:
+            if not any(_edit_distance(v, k) <= 2 for k in kept):
+                kept.append(v)
+        assert got[s] == kept
+        assert all(_edit_distance(a, b) > 2 for i, a in enumerate(kept) for b in kept[i + 1:])
