@@ -87,3 +87,14 @@ def test_article_date_tiers(spark):
         "t": (dt.datetime(1998, 3, 3), "time"), "a": (dt.datetime(1998, 3, 3), "time"),
         "p": (dt.datetime(1998, 3, 3), "pattern"), "e": (dt.datetime(1998, 3, 1), "entity"), "n": (None, None),
     }
+
+
+def test_amount_value_and_currency(spark):
+    cases = {
+        "€4.5 million": (4500000.0, "EUR"), "2,000,000": (2000000.0, None), "eur 5 million": (5000000.0, "EUR"),
+        "hk$3 million": (3000000.0, "HKD"), "$250 thousand": (250000.0, "USD"), "5 million kr": (5000000.0, None),
+        "zł2 million": (2000000.0, "PLN"), "ξ10 million": (10000000.0, "ETH"), "chf 1.25 million": (1250000.0, "CHF"),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "f string").select(
+        "f", money.amount_value(F.col("f")).alias("a"), money.currency_code(F.col("f")).alias("c"))
+    assert {r.f: (r.a, r.c) for r in df.collect()} == cases
