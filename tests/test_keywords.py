@@ -33,3 +33,21 @@ def test_top_terms_match_brute_force(spark):
         ranked = sorted(((-s, term) for term, s in scores.items() if s > 0))[:5]
         expected[d] = [(i + 1, term, round(-neg, 9)) for i, (neg, term) in enumerate(ranked)]
     assert {d: sorted(v) for d, v in got.items()} == expected
+
+
+def test_page_language_rule(spark):
+    from sitelens.operators import language
+
+    # Made-up function words; "a" belongs to two languages.
+    stop = [("en", "the"), ("en", "and"), ("en", "a"), ("es", "el"), ("es", "y"), ("es", "a"), ("de", "und")]
+    texts = {
+        "u1": "The cat and the dog",       # en 3
+        "u2": "El perro y el gato",        # es 3
+        "u3": "a a",                       # en 2, es 2 -> tie to en
+        "u4": "Hund UND Katze und",        # de 2
+        "u5": "nothing here",              # und
+        "u6": "",                          # und
+    }
+    df = spark.createDataFrame(list(texts.items()), "url string, text string")
+    got = {r.url: (r.lang, r.score) for r in language.page_language(df, spark.createDataFrame(stop, "lang string, word string")).collect()}
+    assert got == {"u1": ("en", 3), "u2": ("es", 3), "u3": ("en", 2), "u4": ("de", 2), "u5": ("und", 0), "u6": ("und", 0)}
