@@ -224,3 +224,39 @@ def test_frontier_cap_keeps_categorised_links(spark):
     profile = plan.profiles.first()
     assert profile.candidate_description == "We make the best things for you"
     assert profile.contact_pages == ["https://acme.test" + paths[22]]
+
+
+def test_rejects_on_made_up_tables(spark):
+    """Made-up seeds: one invalid, one never crawled, one whose fetches all
+    failed, one that loads; news seeds alike."""
+    import datetime as dt
+
+    folder = sinks.scratch_folder(spark, "test-rejects")
+    when = dt.datetime(2026, 5, 1)
+    spark.createDataFrame(
+        [(1, "1", "A", " n/a ", "DE", when), (2, "2", "B", "https://gone.test/", "DE", when),
+         (3, "3", "C", "FAIL.test", "DE", when), (4, "4", "D", "https://ok.test", "DE", when)],
+        "listing_id bigint, client_id string, company_name string, website string, country string, listed_at timestamp",
+    ).write.parquet(f"{folder}/company_sites.parquet")
+    spark.createDataFrame(
+        [(1, "1", "", when), (2, "2", "https://news.test/a ", when), (3, "3", "https://news.test/missing", when)],
+        "link_id bigint, client_id string, news_url string, listed_at timestamp",
+    ).write.parquet(f"{folder}/news_links.parquet")
+    spark.createDataFrame(
+        [(1, "https://fail.test/", "fail.test", None, None, when, when, "timeout"),
+         (2, "https://ok.test/", "ok.test", 200, "<h1>Hello there you all</h1>", when, when, None),
+         (3, "https://news.test/a", "news.test", 200, "<title>$5 million</title>", when, when, None)],
+        "fetch_id bigint, url string, host string, status int, html string, fetched_at timestamp, "
+        "ingested_at timestamp, error string",
+    ).write.parquet(f"{folder}/crawl_pages.parquet")
+    spark.createDataFrame([("en", "you")], "lang string, word string").write.parquet(f"{folder}/stopwords.parquet")
+
+    rejects = rows(site_queries.crawl_rejects(spark, folder), "source", "id", "reason")
+    assert rejects == [("news", 1, "invalid"), ("news", 3, "not_crawled"),
+                       ("sites", 1, "invalid"), ("sites", 2, "not_crawled"), ("sites", 3, "failed")]
+    missing = rows(site_queries.missing_pages(spark, folder), "kind", "url", "reason", "error")
+    assert ("site", "https://fail.test/", "failed", "timeout") in missing
+    assert ("site", "https://gone.test/", "not_crawled", None) in missing
+    assert ("news", "https://news.test/missing", "not_crawled", None) in missing
+    assert [r.listing_id for r in site_queries.site_profiles(spark, folder).collect()] == [4]
+    assert [(r.link_id, r.funding) for r in round_queries.funding_rounds(spark, folder).collect()] == [(2, "$5 million")]
