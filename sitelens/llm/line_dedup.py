@@ -3,8 +3,8 @@
 A line is the set of its words.  Two lines match if their sets have a Jaccard similarity
 of 0.8 or more.  Words are ordered by rarity, so two matching lines must share one of their
 few rarest words (the prefix); only such pairs are looked at, and the positions of the shared
-word and the lengths of the lines rule out most of those.  What is left is verified on the
-full sets.
+word, the lengths of the lines and a 64-bit summary of each rule out most of those.  What is
+left is verified on the full sets.
 
 Of equal sets, only the first line takes part in the join.  A line goes if its set occurred
 before or matches a set that did.  Short lines, such as headings, are left alone.
@@ -28,8 +28,8 @@ _HASH_BITS = 63 - RARITY_BITS
 
 
 def line_words(line: Column) -> Column:
-    """Lower-case words of a line, repeated ones included."""
-    return F.split(F.lower(F.trim(line)), r"[\s]+")
+    """Lower-case words of a line, repeated ones and empty strings included."""
+    return F.split(F.lower(F.translate(line, "\t\r", "  ")), " ")
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -38,8 +38,9 @@ def _bucket(word_hash: Column) -> Column:
 
 def _rarity(docs: DataFrame) -> Column:
     """Array with the rank of each hash bucket, the rarest first, from all words of ``docs``."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("content"))
     counts = (
-        docs.select(F.explode(line_words(F.col("text"))).alias("word"))
+        lines.select(F.explode(line_words(F.col("content"))).alias("word"))
         .groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     )
     n = dict(counts)
@@ -51,12 +52,20 @@ def _rarity(docs: DataFrame) -> Column:
 
 def _word_set(line: Column, rarity: Column) -> Column:
     """Distinct words as numbers in order of rarity: the rank, then bits of the hash."""
+    hashes = F.array_remove(F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(rarity, _bucket(h)), _HASH_BITS).bitwiseOR(
+        F.shiftrightunsigned(h, 64 - _HASH_BITS))))
 
-    def number(word: Column) -> Column:
-        return let(F.xxhash64(word), lambda h: F.shiftleft(F.get(rarity, _bucket(h)), _HASH_BITS).bitwiseOR(
-            F.shiftrightunsigned(h, 64 - _HASH_BITS)))
 
-    return F.array_sort(F.array_distinct(F.transform(line_words(line), number)))
+def _parity(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of words fell on it.
+
+    A word that only one of two sets has flips one bit, so the sets differ in at least as
+    many words as their parities differ in bits.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _least_shared(a: str, b: str) -> Column:
@@ -75,30 +84,35 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     rarity = _rarity(docs)
     prefix = F.size("words") - F.ceil(F.size("words") * NUMERATOR / DENOMINATOR) + 1
-    lines = scratch.save(
+    place = F.struct("doc_id", "text_hash", "line")
+    tokenised = scratch.save(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                     F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .select("doc_id", "text_hash", "line", F.explode(F.array(_word_set(F.col("content"), rarity))).alias("words"))
         .where(F.size("words") >= MIN_WORDS)
         .select("doc_id", "text_hash", "line", F.size("words").alias("n"), F.xxhash64("words").alias("key"),
-                F.hash("words").alias("key2"), F.slice("words", 1, prefix.cast("int")).alias("prefix")),
-        "lines",
+                F.hash("words").alias("key2"), _parity(F.col("words")).alias("parity"),
+                F.slice("words", 1, prefix.cast("int")).alias("prefix")),
+        "tokenised",
     )
-    place = F.struct("doc_id", "text_hash", "line")
     sets = scratch.save(
-        lines.groupBy("key", "key2")
+        tokenised.groupBy("key", "key2")
         .agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
-             F.first("prefix").alias("prefix"))
+             F.first("parity").alias("parity"), F.first("prefix").alias("prefix"))
         .withColumn("id", F.monotonically_increasing_id()),
         "sets",
     )
+    lines = scratch.save(tokenised.select("doc_id", "text_hash", "line", "key", "key2"), "lines")
+    scratch.drop(tokenised)
 
-    rare = sets.select("id", "n", F.posexplode("prefix").alias("at", "word"))
-    left, right = rare.toDF("a", "n_a", "at_a", "word"), rare.toDF("b", "n_b", "at_b", "word")
+    rare = sets.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+    left, right = rare.toDF("a", "n_a", "parity_a", "at_a", "word"), rare.toDF("b", "n_b", "parity_b", "at_b", "word")
+    least_shared = _least_shared("n_a", "n_b")
     pairs = scratch.save(
         left.join(right, "word").where("a < b")
         .where(f"least(n_a, n_b) * {DENOMINATOR} >= greatest(n_a, n_b) * {NUMERATOR}")
-        .where(F.expr("1 + least(n_a - at_a, n_b - at_b) - 1") >= _least_shared("n_a", "n_b"))
+        .where(F.expr("least(n_a - at_a, n_b - at_b)") >= least_shared)
+        .where(F.expr("n_a + n_b - bit_count(parity_a ^ parity_b)") >= 2 * least_shared)
         .select("a", "b").distinct(),
         "pairs",
     )
@@ -115,7 +129,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     full = scratch.save(
         content.select("found_id", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
             "wanted", lambda w: F.struct(w["id"].alias("id"), F.get(all_lines, w["line"]).alias("content"))))).alias("l"))
-        .select("l.id", F.array_distinct(line_words(F.col("l.content"))).alias("words")).dropDuplicates(["id"]),
+        .select("l.id", F.array_remove(F.array_distinct(line_words(F.col("l.content"))), "").alias("words")).dropDuplicates(["id"]),
         "full",
     )
 

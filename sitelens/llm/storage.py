@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sitelens.session import ensure_checkpoint_dir
 from sitelens.sources.tables import table_path
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of folder ``base``."""
@@ -33,7 +35,13 @@ class Scratch:
         """Write ``df`` and return the stored table."""
         self._saved += 1
         path = f"{self.root}/{self._saved:03d}-{name}"
-        df.write.parquet(path)
+        # The stored table replaces the shuffle files behind it, so they go at once.
+        before = self.spark.conf.get(_CLEAN_UP)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.scratch_path = path
         return stored
