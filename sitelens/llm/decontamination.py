@@ -77,45 +77,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "leaks")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    items = benchmark.select("item_id", words(F.col("text")).alias("item_words")).distinct()
-    # Stored, so that its size is known and only a small benchmark is broadcast.
+    items = benchmark.select("item_id", words(F.col("text")).alias("item_words")).distinct().withColumn(
+        "item", F.xxhash64("item_id", "item_words"))
+    # Stored and narrow, so that its size is known and a benchmark is broadcast only if it is small.
     known = scratch.save(
-        items.select("item_id", "item_words", F.posexplode(windows(F.col("item_words"))).alias("item_at", "window")),
-        "items")
-    sizes = known.groupBy("item_id", "item_words").agg(F.countDistinct("window").alias("n_windows"))
-    sizes = scratch.save(sizes, "item-sizes")
+        items.select("item", F.posexplode(windows(F.col("item_words"))).alias("item_at", "window")), "item-windows")
+    sizes = known.groupBy("item").agg(F.countDistinct("window").alias("n_windows"))
+    items = scratch.save(items.join(sizes, "item"), "items")
 
     text_hash = F.xxhash64("text").alias("text_hash")
-    met = docs.select("doc_id", text_hash, F.explode(windows(words(F.col("text")))).alias("window")).join(
-        scratch.save(known.select("item_id", "item_words", "window").distinct(), "windows"), "window")
-    covered = F.countDistinct("window") / F.first("n_windows")
+    found = (
+        docs.select("doc_id", text_hash, F.explode(windows(words(F.col("text")))).alias("window"))
+        .join(scratch.save(known.select("item", "window").distinct(), "distinct-windows"), "window")
+        .groupBy("doc_id", "text_hash", "item").agg(F.countDistinct("window").alias("n_found"))
+    )
+    coverage = F.col("n_found") / F.col("n_windows")
     candidates = scratch.save(
-        met.join(sizes, ["item_id", "item_words"]).groupBy("doc_id", "text_hash", "item_id", "item_words")
-        .agg(covered.alias("coverage")).where(F.col("coverage") >= COVERAGE)
-        .withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"}),
+        found.join(items, "item").where(coverage >= COVERAGE)
+        .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "item", coverage.alias("coverage")),
         "candidates")
 
-    texts = docs.select("doc_id", "text", text_hash).join(
-        candidates, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")))
+    same_text = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
     texts = scratch.save(
-        texts.select("doc_id", "text_hash", "item_id", "item_words", "coverage", words(F.col("text")).alias("doc_words")),
+        docs.select("doc_id", "text", text_hash).join(candidates, same_text)
+        .select("doc_id", "text_hash", "item", "coverage", words(F.col("text")).alias("doc_words")),
         "texts")
-    keys = ["doc_id", "text_hash", "item_id", "item_words", "coverage", "doc_words"]
+    # Where most windows of the item line up with the document.
     aligned = (
-        texts.select(*keys, F.posexplode(windows(F.col("doc_words"))).alias("doc_at", "window"))
-        .join(known, ["item_id", "item_words", "window"])
-        .withColumn("shift", F.col("doc_at") - F.col("item_at"))
-        .groupBy(*[k for k in keys if k != "doc_words"], "shift").agg(F.collect_set("item_at").alias("matched"))
-        .groupBy(*[k for k in keys if k != "doc_words"])
-        .agg(F.max(F.struct(F.size("matched").alias("n"), -F.col("shift"), "shift", "matched")).alias("best"))
+        texts.select("doc_id", "text_hash", "item", F.posexplode(windows(F.col("doc_words"))).alias("doc_at", "window"))
+        .join(known, ["item", "window"])
+        .groupBy("doc_id", "text_hash", "item", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_set("item_at").alias("matched"))
+        .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "item")
+        .agg(F.max(F.struct(F.size("matched").alias("n"), "shift", "matched")).alias("best"))
     )
-    same = _same_values(F.col("item_words"), F.col("doc_words"), F.col("best.shift"), F.col("best.matched"))
+    same_values = _same_values(F.col("item_words"), F.col("doc_words"), F.col("best.shift"), F.col("best.matched"))
     return (
-        texts.alias("t").join(
-            aligned.alias("a"),
-            F.expr("t.doc_id <=> a.doc_id and t.text_hash = a.text_hash and t.item_id <=> a.item_id "
-                   "and t.item_words = a.item_words"))
-        .select("t.*", "a.best").where(same)
+        texts.join(aligned.withColumnRenamed("item", "found_item"), same_text & (F.col("item") == F.col("found_item")))
+        .join(items, "item").where(same_values)
         .select("doc_id", "text_hash", "item_id", "coverage").distinct()
     )
 
