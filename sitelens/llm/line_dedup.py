@@ -152,9 +152,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("key", "key2", "first", F.coalesce("late", F.lit(False)).alias("late")),
         "repeated",
     )
-    return (
+    return scratch.finish(
         lines.join(repeated, ["key", "key2"]).where(F.col("late") | ~place.eqNullSafe(F.col("first")))
-        .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
+        .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")),
+        "repeated-lines",
     )
 
 
@@ -164,8 +165,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; ``removed`` is the number of lines that went.  A null
     text stays null; a text may end up empty.
     """
-    found = Scratch(docs.sparkSession, "repeated").save(repeated_lines(docs), "lines")
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    found = repeated_lines(docs).withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash")).join(
         found, F.col("doc.doc_id").cast("long").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")),
         "left")

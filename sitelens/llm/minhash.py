@@ -5,12 +5,13 @@
    with similarity 0.8 share a band with probability 1 - (1 - 0.8^5)^25, above
    0.9999; with 0.85 it is above 0.999999.
 2. Documents with equal sets are one node from here on.
-3. In each band bucket every member is compared with one hub, which links a large
-   group of copies by as many comparisons as it has members.
-4. Buckets that still hold several components are compared across components.
-   Each comparison first estimates similarity from the minima and then counts the
-   intersection of the full sets.
-5. Components of the links are found by alternating large-star and small-star.
+3. Nodes that share a band key are put into one candidate cluster, by a link from each
+   member of a band bucket to the bucket's smallest node.
+4. Each cluster is searched for true links in blocks of bounded size.  A comparison first
+   estimates similarity from the minima and then counts the intersection of the full sets.
+   A node that has been reached is not compared again, so a large group of copies takes
+   about as many comparisons as it has members, and only component labels leave the task.
+5. Components of candidates and of links are found by alternating large-star and small-star.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,8 @@ _OFFSETS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
 _BAND_FACTORS = _random.integers(0, 2**62, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 4096
+# Members of a cluster compared in one task: two blocks of this size at a time.
+BLOCK = 4096
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -112,38 +116,44 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(keys, pa.string()), pa.array(sets, pa.list_(pa.int64()))], names=["set_key", "shingles"])
 
 
-def _alike(least: float):
-    """Keep pairs whose minima agree often enough to reach the threshold."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, MINIMA)
-                for c in ("signature_a", "signature_b")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= least))
-
-    return keep
-
-
-def _verify(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set keys whose similarity reaches ``percent``."""
-
-    def side(table: DataFrame, end: str, column: str) -> DataFrame:
-        return table.select(F.col("set_key").alias(end), F.col(column).alias(f"{column}_{end}"))
-
-    s = percent / 100
-    least = s - SIGNATURE_SLACK * (s * (1 - s) / MINIMA) ** 0.5
-    close = (
-        pairs.join(side(nodes, "a", "signature"), "a").join(side(nodes, "b", "signature"), "b")
-        .mapInArrow(_alike(least), pairs.schema)
-    )
-    both = close.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    united = F.size("shingles_a") + F.size("shingles_b") - common
-    return both.where(common * 100 >= united * percent).select("a", "b")
+def _components_of(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the row of the first one that it reaches over links."""
+    share = percent / 100
+    least = (share - SIGNATURE_SLACK * (share * (1 - share) / MINIMA) ** 0.5) * MINIMA
+    label = np.full(len(sets), -1)
+    free = np.arange(len(sets))
+    while len(free):
+        first, free = free[0], free[1:]
+        label[first], reached = first, [first]
+        while reached and len(free):
+            at = reached.pop()
+            likely = (signatures[free] == signatures[at]).sum(axis=1) >= least
+            linked = []
+            for other in free[likely]:
+                a, b = sets[at], sets[other]
+                if min(len(a), len(b)) * 100 >= max(len(a), len(b)) * percent:
+                    common = len(np.intersect1d(a, b, assume_unique=True))
+                    if common * 100 >= (len(a) + len(b) - common) * percent:
+                        linked.append(other)
+            label[linked] = first
+            reached += linked
+            free = free[label[free] < 0]
+    return label
+
+
+def _link_members(percent: int):
+    """Link each member of a block pair to the first member that it reaches."""
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("set_key", ignore_index=True)
+        signatures = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, MINIMA)
+        label = _components_of(list(group["shingles"]), signatures, percent)
+        keys = group["set_key"].to_numpy(dtype=object)
+        moved = label != np.arange(len(label))
+        return pd.DataFrame({
+            "a": pd.Series(keys[moved], dtype=object), "b": pd.Series(keys[label[moved]], dtype=object)})
+
+    return link
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -167,42 +177,40 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("n")).select("set_key", "n.*"),
         "nodes",
     )
-    buckets = nodes.select(F.explode("bands").alias("band"), "set_key", "n_shingles")
+    buckets = nodes.select(F.explode("bands").alias("band"), "set_key")
     shared = buckets.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = scratch.save(buckets.join(shared, "band").select("band", "set_key", "n_shingles", "hub"), "members")
-
+    near = buckets.join(shared, "band").select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+    clusters = connected_components(near, scratch)
+    members = clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).union(
+        clusters.select("component", "component").distinct())
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     wanted = scratch.save(
-        nodes.join(members.select("set_key").distinct(), "set_key", "left_semi")
-        .select(F.col("doc_id").alias("wanted_id"), "set_key"), "wanted")
+        members.join(sizes, "cluster").join(nodes.select("set_key", "doc_id", "signature"), "set_key")
+        .select(F.col("doc_id").alias("wanted_id"), "set_key", "signature", "cluster", "blocks"), "wanted")
     sets = scratch.save(
-        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("text", "set_key")
-        .mapInArrow(_full_sets, "set_key string, shingles array<long>"), "sets")
-
-    to_hub = members.where("set_key > hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
-    links = scratch.save(_verify(to_hub, nodes, sets, percent), "hub-links")
-    groups = connected_components(links, scratch)
-
-    labelled = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "band", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = scratch.save(labelled.join(mixed.where("low < high").select("band"), "band"), "mixed")
-    across = (
-        labelled.alias("x").join(labelled.alias("y"), "band")
-        .where("x.component <> y.component and x.set_key > y.set_key")
-        .where(f"least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}")
-        .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
+        docs.join(wanted.select("wanted_id", "set_key"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+        .select("text", "set_key").mapInArrow(_full_sets, "set_key string, shingles array<long>"), "sets")
+
+    # Each block of a cluster meets each other one, and itself, in one task.
+    blocks = (
+        wanted.join(sets, "set_key").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+        .select("set_key", "signature", "shingles", "cluster", "block",
+                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .groupBy("cluster", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     )
-    more = scratch.save(_verify(across, nodes, sets, percent), "other-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), scratch)
+    links = scratch.save(blocks.applyInPandas(_link_members(percent), "a string, b string"), "links")
+    groups = connected_components(links, scratch)
 
     labels = nodes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     labels = labels.select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
     first = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    keys = scratch.save(labels.join(first, "component").select("set_key", "component_id"), "labels")
+    keys = labels.join(first, "component").select("set_key", "component_id")
     component = F.coalesce("component_id", "doc_id")
-    return sketches.join(keys, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return scratch.finish(
+        sketches.select("doc_id", "n_shingles", "set_key").join(keys, "set_key", "left").select(
+            "doc_id", "n_shingles", component.alias("component_id"),
+            F.col("doc_id").eqNullSafe(component).alias("kept")),
+        "groups")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

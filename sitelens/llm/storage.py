@@ -29,12 +29,11 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
-        self._saved = 0
+        self._saved: list[DataFrame] = []
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the stored table."""
-        self._saved += 1
-        path = f"{self.root}/{self._saved:03d}-{name}"
+        path = f"{self.root}/{len(self._saved):03d}-{name}"
         # The stored table replaces the shuffle files behind it, so they go at once.
         before = self.spark.conf.get(_CLEAN_UP)
         self.spark.conf.set(_CLEAN_UP, "true")
@@ -44,6 +43,15 @@ class Scratch:
             self.spark.conf.set(_CLEAN_UP, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.scratch_path = path
+        self._saved.append(stored)
+        return stored
+
+    def finish(self, df: DataFrame, name: str) -> DataFrame:
+        """Write the result of the run and remove all that was saved before it."""
+        before = list(self._saved)
+        stored = self.save(df, name)
+        for table in before:
+            self.drop(table)
         return stored
 
     def drop(self, stored: DataFrame) -> None:
