@@ -30,8 +30,8 @@ _NUMERIC = r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{1,4})$"
 _MONTH_WORD = r"([A-Za-z]{3,})\.?"
 _ORD = r"(?:st|nd|rd|th)?"
 _MONTH_DAY_YEAR = r"(?i)^" + _MONTH_WORD + r"(?:\s+the)?\s+([0-9]{1,2})" + _ORD + r"[\s,]+([0-9]{1,4})$"
-_DAY_MONTH_YEAR = r"(?i)^(?:the\s+)?([0-9]{1,2})" + _ORD + r"\s+(?:of\s+)?" + _MONTH_WORD + r",?\s+([0-9]{1,4})$"
-_MONTH_YEAR = r"(?i)^" + _MONTH_WORD + r",?\s+([0-9]{1,4})$"
+_DAY_MONTH_YEAR = r"(?i)^([0-9]{1,2})" + _ORD + r"\s+(?:of\s+)?" + _MONTH_WORD + r",?\s+([0-9]{1,4})$"
+_MONTH_YEAR = r"(?i)^" + _MONTH_WORD + r",?\s+([0-9]{4})$"
 
 
 def _num(s: Column) -> Column:

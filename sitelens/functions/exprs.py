@@ -62,7 +62,7 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
         values = list(args) + list(kwargs.values())
         if not all(isinstance(v, _PLAIN) for v in values):
             return build(*args, **kwargs)
-        key = (id(SparkContext._active_spark_context), args, tuple(sorted(kwargs.items())))
+        key = (SparkContext._active_spark_context.applicationId, args, tuple(sorted(kwargs.items())))
         if key not in cache:
             cache[key] = build(*args, **kwargs)
         return cache[key]

@@ -19,7 +19,9 @@ from sitelens.functions.exprs import col, let, reusable
 # Comments, scripts and styles (with their content): invisible to readers.
 NOISE_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 # Any start tag, end tag, doctype or processing instruction.
-TAG_PATTERN = r"<[A-Za-z/!?][^>]*>"
+# The inside of a tag: a quoted attribute value is one unit, which may hold a ``>``.
+_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+TAG_PATTERN = r"<[A-Za-z/!?]" + _INSIDE_TAG + ">"
 # Stands in for a removed tag until neighbouring tags are merged.
 _MARK = "\u0001"
 # Separates the entries of a list packed into one string literal.
@@ -169,8 +171,9 @@ def inner_text(fragment: Column) -> Column:
     return collapse_space(decode_entities(s))
 
 
-# Title, heading and time elements that have a closing tag.
-ELEMENT_PATTERN = r"(?is)<(title|h[1-6]|time)\b([^>]*)>(.*?)</\1\s*>"
+# Title, heading and time elements that have a closing tag.  Only the opening tag is consumed,
+# so that elements inside others are found as well.
+ELEMENT_PATTERN = r"(?is)<(title|h[1-6]|time)\b(" + _INSIDE_TAG + r")>(?=(.*?)</\1\s*>)"
 DATETIME_ATTR_PATTERN = r"""(?is)(?:^|\s)datetime\s*=\s*("[^"]*"|'[^']*')"""
 
 
@@ -209,6 +212,7 @@ HREF_PATTERN = r"""(?i)(?<![\w:.-])href\s*=\s*("[^"]*"|'[^']*')"""
 @reusable
 def hrefs(html_col: Column | str) -> Column:
     """Array of decoded href values in document order; empty and ``/`` skipped."""
-    quoted = F.regexp_extract_all(strip_noise(col(html_col)), F.lit(HREF_PATTERN), 1)
+    tags = F.regexp_extract_all(strip_noise(col(html_col)), F.lit("<[A-Za-z]" + _INSIDE_TAG + ">"), 0)
+    quoted = F.flatten(F.transform(tags, lambda t: F.regexp_extract_all(t, F.lit(HREF_PATTERN), 1)))
     values = F.transform(quoted, lambda q: decode_entities(F.regexp_replace(q, r"""^["']|["']$""", "")))
     return F.filter(values, lambda v: (v != "") & (v != "/"))

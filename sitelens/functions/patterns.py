@@ -18,8 +18,9 @@ from sitelens.functions.rules import (
     NUMBER_WORDS,
 )
 
-# E-mail address: local part, @, two or more labels, last one letters only.
-EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# E-mail address: local part, @, two or more labels, last one letters only.  A match starts
+# where a run of such characters starts (or the last match ended), so a long run is read once.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.){1,127}[A-Za-z]{2,}"
 
 
 def phone_pattern(separators: str = r"\s", min_group: int = 2, max_group: int = 10) -> str:
@@ -31,7 +32,7 @@ def phone_pattern(separators: str = r"\s", min_group: int = 2, max_group: int =
     the end of the text.
     """
     group = r"[\d()]{%d,%d}(?:[%s]+|\z)" % (min_group, max_group, separators)
-    return r"(?U)(?:[:\s]+|^)\+?(?:" + group + ")+"
+    return r"(?U)(?:[:\s]+|^)\+?(?:" + group + ")++"
 
 
 def _alternation(tokens) -> str:
@@ -39,13 +40,15 @@ def _alternation(tokens) -> str:
     return "|".join(re.escape(t) for t in sorted(tokens, key=lambda t: (-len(t), t)))
 
 
-_NO_WORD_BEFORE = r"(?<![\p{L}\p{N}])"
+# Not inside a word or a number.
+_NO_WORD_BEFORE = r"(?<![\p{L}\p{N}])(?<![0-9][.,])"
 _NO_WORD_AFTER = r"(?![\p{L}\p{N}])"
-_NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
+# Possessive, as nothing that follows a number can be a part of it: long numbers are read once.
+_NUMBER = r"[0-9]++(?:[.,][0-9]++)*+"
 _WORD_NUMBER = r"(?:" + _alternation(NUMBER_WORDS) + r")(?!\p{L})"
 _QUANTITY = r"(?:" + _NUMBER + "|" + _WORD_NUMBER + ")"
 # A whole number written with a trailing ",000" group (no decimals).
-_THOUSANDS = r"[0-9]+(?:,[0-9]+)*,000(?![.,]?[0-9])"
+_THOUSANDS = r"[0-9]++(?:,[0-9]++)++(?<=,000)(?![.,]?[0-9])"
 
 
 def money_pattern(require_currency: bool = False, wide: bool = False) -> str:
