@@ -54,22 +54,21 @@ class SitePlan:
         self.cap = cap
 
     # -- snapshot and seeds ---------------------------------------------------
-    @cached_property
-    def site_hosts(self) -> DataFrame:
-        """Hosts of the valid seeds and of their English variants."""
-        variant_host = F.lower(F.regexp_extract(
-            F.regexp_replace(F.col("website"), r"\.\S{2,5}$", ".en"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1
-        ))
-        return self.seeds.select(F.explode(F.array("host", variant_host)).alias("host")).distinct()
+    def loaded_pages(self, urls: DataFrame) -> DataFrame:
+        """Snapshot rows of the pages at ``urls`` (``url``) that loaded."""
+        fetches = crawl.latest_fetches(self.crawl_pages.join(urls.select("url").distinct(), "url", "left_semi"))
+        return fetches.where("loaded").select(*crawl.SNAPSHOT_COLUMNS)
 
     @cached_property
-    def fetches(self) -> DataFrame:
-        """Snapshot of the pages on the sites' hosts (the only pages the job reads)."""
-        return crawl.latest_fetches(self.crawl_pages.join(self.site_hosts, "host", "left_semi"))
+    def first_urls(self) -> DataFrame:
+        """The URLs that each seed leads to by itself: its homepage and English variants."""
+        home = self.seeds.select("website", F.col("website").alias("url"))
+        return home.unionByName(language.english_variants(self.seeds.select("website")).select("website", "url"))
 
     @cached_property
     def loaded(self) -> DataFrame:
-        return self.fetches.where("loaded").select(*crawl.SNAPSHOT_COLUMNS)
+        """Loaded homepages and English variants."""
+        return self.loaded_pages(self.first_urls)
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -175,7 +174,7 @@ class SitePlan:
 
     @cached_property
     def frontier_joined(self) -> DataFrame:
-        return self.frontier.select("website", "url").join(self.loaded, "url")
+        return self.frontier.select("website", "url").join(self.loaded_pages(self.frontier), "url")
 
     @cached_property
     def frontier_pages(self) -> DataFrame:

@@ -39,11 +39,14 @@ def build_session(master: str | None = None, app_name: str = "sitelens", conf: d
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; it is only set here when
-    the session has none, as in local runs and tests.
+    A cluster names it in ``spark.checkpoint.dir``.  Without that setting, a
+    local session gets a temporary folder; on a cluster the executors could not
+    see one, so the job stops.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="sitelens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     jsc = spark.sparkContext
