@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     )
     nodes = scratch.save(
         sketches.where("set_key is not null").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("n")).select("set_key", "n.*"),
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "bands", "signature")).alias("n"))
+        .select("set_key", "n.*"),
         "nodes",
     )
     buckets = nodes.select(F.explode("bands").alias("band"), "set_key")
