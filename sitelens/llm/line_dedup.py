@@ -73,6 +73,57 @@ def _least_shared(a: str, b: str) -> Column:
     return F.expr(f"ceil(({a} + {b}) * {NUMERATOR} / {NUMERATOR + DENOMINATOR})")
 
 
+def _pairs(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a rare word and pass all filters."""
+    a = left.toDF(*[c if c == "word" else f"{c}_a" for c in left.columns]).withColumnRenamed("id_a", "a")
+    b = right.toDF(*[c if c == "word" else f"{c}_b" for c in right.columns]).withColumnRenamed("id_b", "b")
+    least_shared = _least_shared("n_a", "n_b")
+    return (
+        a.join(b, "word").where(wanted)
+        .where(f"least(n_a, n_b) * {DENOMINATOR} >= greatest(n_a, n_b) * {NUMERATOR}")
+        .where(F.expr("least(n_a - at_a, n_b - at_b)") >= least_shared)
+        .where(F.expr("n_a + n_b - bit_count(parity_a ^ parity_b)") >= 2 * least_shared)
+        .select("a", "b").distinct()
+    )
+
+
+def _matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs whose full sets, read again from their documents, reach the similarity."""
+    pairs = scratch.save(pairs, "pairs")
+    wanted = scratch.save(
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "first"), "id")
+        .groupBy(F.col("first.doc_id").alias("found_id"), F.col("first.text_hash").alias("found_hash"))
+        .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")),
+        "wanted",
+    )
+    content = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")))
+    full = scratch.save(
+        content.select("found_id", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
+            "wanted", lambda w: F.struct(w["id"].alias("id"), F.get(all_lines, w["line"]).alias("content"))))).alias("l"))
+        .select("l.id", F.array_remove(F.array_distinct(line_words(F.col("l.content"))), "").alias("words"))
+        .dropDuplicates(["id"]),
+        "full",
+    )
+
+    def side(end: str) -> DataFrame:
+        return full.select(F.col("id").alias(end), F.col("words").alias(f"words_{end}"))
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    united = F.size("words_a") + F.size("words_b") - shared
+    return both.where(shared * DENOMINATOR >= united * NUMERATOR).select("a", "b")
+
+
+def _later(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id`` of the set that occurs later, of each matching pair."""
+    first = sets.select("id", "first")
+    return (
+        pairs.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
+        .select(F.when(F.expr("first_a < first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    )
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, lines``: the numbers (from 0) of the lines to remove.
 
@@ -105,48 +156,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = scratch.save(tokenised.select("doc_id", "text_hash", "line", "key", "key2"), "lines")
     scratch.drop(tokenised)
 
+    # First every line meets only the earliest line of each of its rare words.  That settles
+    # most lines of a large group of copies; two settled lines need no comparison later.
     rare = sets.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    left, right = rare.toDF("a", "n_a", "parity_a", "at_a", "word"), rare.toDF("b", "n_b", "parity_b", "at_b", "word")
-    least_shared = _least_shared("n_a", "n_b")
-    pairs = scratch.save(
-        left.join(right, "word").where("a < b")
-        .where(f"least(n_a, n_b) * {DENOMINATOR} >= greatest(n_a, n_b) * {NUMERATOR}")
-        .where(F.expr("least(n_a - at_a, n_b - at_b)") >= least_shared)
-        .where(F.expr("n_a + n_b - bit_count(parity_a ^ parity_b)") >= 2 * least_shared)
-        .select("a", "b").distinct(),
-        "pairs",
-    )
-
-    # Full sets of the lines in the pairs, read again from their documents.
-    wanted = scratch.save(
-        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "first"), "id")
-        .groupBy(F.col("first.doc_id").alias("found_id"), F.col("first.text_hash").alias("found_hash"))
-        .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")),
-        "wanted",
-    )
-    content = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")))
-    full = scratch.save(
-        content.select("found_id", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
-            "wanted", lambda w: F.struct(w["id"].alias("id"), F.get(all_lines, w["line"]).alias("content"))))).alias("l"))
-        .select("l.id", F.array_remove(F.array_distinct(line_words(F.col("l.content"))), "").alias("words")).dropDuplicates(["id"]),
-        "full",
-    )
-
-    def side(end: str) -> DataFrame:
-        return full.select(F.col("id").alias(end), F.col("words").alias(f"words_{end}"))
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    united = F.size("words_a") + F.size("words_b") - shared
-    matching = both.where(shared * DENOMINATOR >= united * NUMERATOR).select("a", "b")
-
-    first = sets.select("id", "first")
-    late = (
-        matching.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
-        .select(F.when(F.expr("first_a < first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
-        .withColumn("late", F.lit(True))
+    earliest = (
+        sets.select("first", "id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+        .groupBy("word").agg(F.min(F.struct("first", "id", "n", "parity", "at")).alias("e"), F.count("*").alias("lines"))
+        .where("lines > 1").select("e.id", "e.n", "e.parity", "e.at", "word")
     )
+    settled = scratch.save(
+        _later(_matching(_pairs(rare, earliest, F.col("a") != F.col("b")), sets, docs, scratch), sets), "settled")
+    marked = scratch.save(sets.join(settled.withColumn("late", F.lit(True)), "id", "left"), "marked")
+    scratch.drop(sets)
+
+    rare = marked.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"), "late")
+    open_pair = (F.col("a") < F.col("b")) & (F.col("late_a").isNull() | F.col("late_b").isNull())
+    others = _later(_matching(_pairs(rare, rare, open_pair), marked, docs, scratch), marked)
+    late = settled.union(others).distinct().withColumn("late", F.lit(True))
+    sets = marked.drop("late")
     repeated = scratch.save(
         sets.join(late, "id", "left").where("late or copies > 1")
         .select("key", "key2", "first", F.coalesce("late", F.lit(False)).alias("late")),
