@@ -24,8 +24,9 @@ UNITS = (
     "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro",
     "euros", "cent", "cents", "percent", "kmh", "mph",
 )
-# A capital after a word and a space, not after the end of a sentence, starts a name.
-_NAME = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu})"
+# A capital after a word and a space, not after the end of a sentence, starts a name.  Small
+# letters must follow it, so that text in capitals has no names.
+_NAME = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})"
 _MARK = "\u0001"
 
 

@@ -88,6 +88,14 @@ def test_leaks_with_and_without_new_values(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_in_capitals(spark):
+    question = "The river that runs by the old mill is wider in spring than at any other time. Why is that so?"
+    docs = spark.createDataFrame(
+        [(0, f"SOME WORDS BEFORE. {question.upper()} AND AFTER."), (1, question.lower())], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, question)], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()) == [0, 1]
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert rows.columns == ["doc_id", "ids"] and 0 < rows.count() < 1000
