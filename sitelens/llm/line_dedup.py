@@ -12,6 +12,8 @@ before or matches a set that did.  Short lines, such as headings, are left alone
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from sitelens.llm.storage import Scratch, read
 NUMERATOR, DENOMINATOR = 4, 5
 # Lines with fewer distinct words are kept.
 MIN_WORDS = 5
+# Lines that share a rare word with more sets than this meet one of them before all others.
+CROWD = 64
+# The join of all rare words runs in so many parts, one after the other, to use less disk at a time.
+PARTS = 4
 # Word counts are kept per hash bucket: a table of fixed size, for any vocabulary.
 RARITY_BITS = 16
 _HASH_BITS = 63 - RARITY_BITS
@@ -29,7 +35,9 @@ _HASH_BITS = 63 - RARITY_BITS
 
 def line_words(line: Column) -> Column:
     """Lower-case words of a line, repeated ones and empty strings included."""
-    return F.split(F.lower(F.translate(line, "\t\r", "  ")), " ")
+    for space in "\t\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.split(F.lower(line), " ")
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -38,9 +46,9 @@ def _bucket(word_hash: Column) -> Column:
 
 def _rarity(docs: DataFrame) -> Column:
     """Array with the rank of each hash bucket, the rarest first, from all words of ``docs``."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("content"))
+    text = F.replace("text", F.lit("\n"), F.lit(" "))
     counts = (
-        lines.select(F.explode(line_words(F.col("content"))).alias("word"))
+        docs.select(F.explode(line_words(text)).alias("word"))
         .groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     )
     n = dict(counts)
@@ -52,9 +60,12 @@ def _rarity(docs: DataFrame) -> Column:
 
 def _word_set(line: Column, rarity: Column) -> Column:
     """Distinct words as numbers in order of rarity: the rank, then bits of the hash."""
-    hashes = F.array_remove(F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(rarity, _bucket(h)), _HASH_BITS).bitwiseOR(
-        F.shiftrightunsigned(h, 64 - _HASH_BITS))))
+    def number(word: Column) -> Column:
+        word_hash = F.xxhash64(word)
+        return F.shiftleft(F.get(rarity, _bucket(word_hash)), _HASH_BITS).bitwiseOR(
+            F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(line_words(line), ""), number)))
 
 
 def _parity(words: Column) -> Column:
@@ -68,40 +79,37 @@ def _parity(words: Column) -> Column:
         F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def _least_shared(a: str, b: str) -> Column:
-    """The smallest intersection that gives two sets of sizes ``a`` and ``b`` the similarity."""
-    return F.expr(f"ceil(({a} + {b}) * {NUMERATOR} / {NUMERATOR + DENOMINATOR})")
-
-
 def _pairs(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a rare word and pass all filters."""
-    a = left.toDF(*[c if c == "word" else f"{c}_a" for c in left.columns]).withColumnRenamed("id_a", "a")
-    b = right.toDF(*[c if c == "word" else f"{c}_b" for c in right.columns]).withColumnRenamed("id_b", "b")
-    least_shared = _least_shared("n_a", "n_b")
+    """Pairs ``a, b`` of sets that share a rare word and pass all filters, the earlier set first."""
+    x = left.toDF(*[c if c == "word" else f"{c}_x" for c in left.columns])
+    y = right.toDF(*[c if c == "word" else f"{c}_y" for c in right.columns])
+    # The smallest intersection that gives two sets of these sizes the similarity.
+    least_shared = F.expr(f"ceil((n_x + n_y) * {NUMERATOR} / {NUMERATOR + DENOMINATOR})")
     return (
-        a.join(b, "word").where(wanted)
-        .where(f"least(n_a, n_b) * {DENOMINATOR} >= greatest(n_a, n_b) * {NUMERATOR}")
-        .where(F.expr("least(n_a - at_a, n_b - at_b)") >= least_shared)
-        .where(F.expr("n_a + n_b - bit_count(parity_a ^ parity_b)") >= 2 * least_shared)
-        .select("a", "b").distinct()
+        x.join(y, "word").where(wanted)
+        .where(f"least(n_x, n_y) * {DENOMINATOR} >= greatest(n_x, n_y) * {NUMERATOR}")
+        .where(F.expr("least(n_x - at_x, n_y - at_y)") >= least_shared)
+        .where(F.expr("n_x + n_y - bit_count(parity_x ^ parity_y)") >= 2 * least_shared)
+        .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     )
 
 
-def _matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs whose full sets, read again from their documents, reach the similarity."""
+def _later(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id`` of the later set of each pair whose full sets, read again from ``docs``, reach the similarity."""
     pairs = scratch.save(pairs, "pairs")
     wanted = scratch.save(
-        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "first"), "id")
-        .groupBy(F.col("first.doc_id").alias("found_id"), F.col("first.text_hash").alias("found_hash"))
-        .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")),
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        .groupBy(F.col("id.doc_id").alias("found_id"), F.col("id.text_hash").alias("found_hash"))
+        .agg(F.collect_list("id").alias("wanted")),
         "wanted",
     )
     content = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
         wanted, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")))
     full = scratch.save(
-        content.select("found_id", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
-            "wanted", lambda w: F.struct(w["id"].alias("id"), F.get(all_lines, w["line"]).alias("content"))))).alias("l"))
-        .select("l.id", F.array_remove(F.array_distinct(line_words(F.col("l.content"))), "").alias("words"))
+        content.select(F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
+            "wanted", lambda id: F.struct(id.alias("id"), F.get(all_lines, id["line"]).alias("content"))))).alias("l"))
+        .select("l.id", F.array_distinct(F.transform(
+            F.array_remove(line_words(F.col("l.content")), ""), lambda w: F.xxhash64(w))).alias("words"))
         .dropDuplicates(["id"]),
         "full",
     )
@@ -109,18 +117,12 @@ def _matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, scratch: Scrat
     def side(end: str) -> DataFrame:
         return full.select(F.col("id").alias(end), F.col("words").alias(f"words_{end}"))
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    united = F.size("words_a") + F.size("words_b") - shared
-    return both.where(shared * DENOMINATOR >= united * NUMERATOR).select("a", "b")
-
-
-def _later(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``id`` of the set that occurs later, of each matching pair."""
-    first = sets.select("id", "first")
-    return (
-        pairs.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
-        .select(F.when(F.expr("first_a < first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    # shared / (all - shared) >= similarity, with one look at the shared words.
+    shared, total = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
+    return scratch.save(
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(shared * (NUMERATOR + DENOMINATOR) >= total * NUMERATOR).select(F.col("b").alias("id")).distinct(),
+        "later",
     )
 
 
@@ -146,41 +148,38 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 F.slice("words", 1, prefix.cast("int")).alias("prefix")),
         "tokenised",
     )
+    # A set is named by the place of its first line.
     sets = scratch.save(
         tokenised.groupBy("key", "key2")
-        .agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
-             F.first("parity").alias("parity"), F.first("prefix").alias("prefix"))
-        .withColumn("id", F.monotonically_increasing_id()),
+        .agg(F.min(place).alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"),
+             F.first("parity").alias("parity"), F.first("prefix").alias("prefix")),
         "sets",
     )
     lines = scratch.save(tokenised.select("doc_id", "text_hash", "line", "key", "key2"), "lines")
     scratch.drop(tokenised)
 
-    # First every line meets only the earliest line of each of its rare words.  That settles
+    # Where many sets share a rare word, each first meets only the earliest of them.  That settles
     # most lines of a large group of copies; two settled lines need no comparison later.
     rare = sets.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    earliest = (
-        sets.select("first", "id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-        .groupBy("word").agg(F.min(F.struct("first", "id", "n", "parity", "at")).alias("e"), F.count("*").alias("lines"))
-        .where("lines > 1").select("e.id", "e.n", "e.parity", "e.at", "word")
-    )
-    settled = scratch.save(
-        _later(_matching(_pairs(rare, earliest, F.col("a") != F.col("b")), sets, docs, scratch), sets), "settled")
-    marked = scratch.save(sets.join(settled.withColumn("late", F.lit(True)), "id", "left"), "marked")
-    scratch.drop(sets)
+    crowded = scratch.save(rare.groupBy("word").count().where(F.col("count") > CROWD).select("word"), "crowded")
+    earliest = scratch.save(
+        rare.join(crowded, "word").groupBy("word").agg(F.min(F.struct("id", "n", "parity", "at")).alias("e")).select("e.*", "word"), "earliest")
+    settled = _later(_pairs(rare, earliest, F.col("id_x") != F.col("id_y")), docs, scratch)
 
+    marked = sets.join(settled.withColumn("late", F.lit(True)), "id", "left")
     rare = marked.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"), "late")
-    open_pair = (F.col("a") < F.col("b")) & (F.col("late_a").isNull() | F.col("late_b").isNull())
-    others = _later(_matching(_pairs(rare, rare, open_pair), marked, docs, scratch), marked)
-    late = settled.union(others).distinct().withColumn("late", F.lit(True))
-    sets = marked.drop("late")
+    unsettled_later = (F.col("id_x") < F.col("id_y")) & F.col("late_y").isNull()
+    parts = [rare.where(F.pmod("word", F.lit(PARTS)) == part) for part in range(PARTS)]
+    pairs = [scratch.save(_pairs(part, part, unsettled_later), "part") for part in parts]
+    others = _later(reduce(DataFrame.union, pairs).distinct(), docs, scratch)
+    late = settled.union(others).withColumn("late", F.lit(True))
     repeated = scratch.save(
         sets.join(late, "id", "left").where("late or copies > 1")
-        .select("key", "key2", "first", F.coalesce("late", F.lit(False)).alias("late")),
+        .select("key", "key2", "id", F.coalesce("late", F.lit(False)).alias("late")),
         "repeated",
     )
     return scratch.finish(
-        lines.join(repeated, ["key", "key2"]).where(F.col("late") | ~place.eqNullSafe(F.col("first")))
+        lines.join(repeated, ["key", "key2"]).where(F.col("late") | ~place.eqNullSafe(F.col("id")))
         .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")),
         "repeated-lines",
     )
