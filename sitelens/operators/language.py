@@ -16,28 +16,20 @@ def tokens(text):
 def page_language(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Language of each text: the language whose function words occur most.
 
-    ``texts`` has ``url`` and ``text``.  Tokens are joined to the stop-word
-    table, which has a fixed size (a few hundred words) and is broadcast, then
-    counted per (url, language).  Both groupings are on ``url`` first, so a
-    text table already partitioned on ``url`` is not shuffled again.  Ties go to
-    the alphabetically first code; no evidence gives ``und`` with score 0.
+    ``texts`` has a unique ``url``, ``text``, and any columns to carry along.  Tokens are joined
+    to the stop-word table, which has a fixed size (a few hundred words) and is broadcast, then
+    counted per (url, language).  Other tokens count for no language, which keeps texts without
+    function words in the one pass.  Ties go to the alphabetically first code; no evidence
+    gives ``und`` with score 0.
     """
     words = F.broadcast(stopwords.select(F.lower("word").alias("token"), "lang").distinct())
-    hits = (
-        texts.select("url", F.explode(tokens(F.col("text"))).alias("token"))
-        .join(words, "token")
-        .groupBy("url", "lang")
-        .agg(F.count(F.lit(1)).alias("score"))
-    )
-    best = hits.groupBy("url").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("lang"))).alias("b"))
+    kept = [c for c in texts.columns if c != "text"]
     return (
-        texts.select("url")
-        .join(best, "url", "left")
-        .select(
-            "url",
-            F.coalesce(F.col("b.lang"), F.lit("und")).alias("lang"),
-            F.coalesce(-F.col("b.neg"), F.lit(0)).cast("bigint").alias("score"),
-        )
+        texts.select(*kept, F.explode_outer(tokens(F.col("text"))).alias("token"))
+        .join(words, "token", "left")
+        .groupBy(*kept, "lang").agg(F.count("lang").alias("score"))
+        .groupBy(*kept).agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("lang"))).alias("b"))
+        .select(*kept, F.coalesce("b.lang", F.lit("und")).alias("lang"), (-F.col("b.neg")).alias("score"))
     )
 
 

@@ -90,11 +90,8 @@ def host_languages(spark: SparkSession, base: str) -> DataFrame:
     """Number of loaded pages per host and language."""
     pages = loaded_pages(spark, base)
     texts = pages.select("url", "host", markup.visible_text("html").alias("text"))
-    langs = language.page_language(texts.select("url", "text"), Tables(spark, base).stopwords)
-    return (
-        texts.select("url", "host").join(langs, "url")
-        .groupBy("host", "lang").agg(F.count(F.lit(1)).alias("pages"))
-    )
+    langs = language.page_language(texts, Tables(spark, base).stopwords)
+    return langs.groupBy("host", "lang").agg(F.count(F.lit(1)).alias("pages"))
 
 
 # -- links --------------------------------------------------------------------
