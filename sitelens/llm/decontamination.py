@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.  Windows
 of five template words are hashed and joined with those of the benchmark.  A document
-that has at least 80 % of an item's windows is a candidate.  It is aligned with the item,
-and the words behind the placeholders are compared: a re-parameterised question replaces
-each value by one other value throughout, an unrelated text with the same template does not.
+that has at least 80 % of an item's windows is a candidate.  It is aligned with the item in
+each place that fits, and the words behind the placeholders are compared: a re-parameterised
+question replaces each value by one value throughout, an unrelated text with the same template
+does not.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def windows(found: Column) -> Column:
 
 
 def _same_values(item: Column, doc: Column, shift: Column, matched: Column) -> Column:
-    """Whether each value behind a placeholder stands for one value in the other text.
+    """Whether each value of the item has one value in the document; two may have the same.
 
     Looks at the placeholders inside the ``matched`` windows of the item, which start
     ``shift`` words later in the document.
@@ -62,10 +63,8 @@ def _same_values(item: Column, doc: Column, shift: Column, matched: Column) -> C
         F.transform(item, lambda w, i: F.struct(w.alias("item"), F.get(doc, i + shift).alias("doc"), i.alias("at"))),
         lambda p: _placeholder(p["item"]).isNotNull()
         & F.exists(matched, lambda m: (p["at"] >= m) & (p["at"] < m + WINDOW_WORDS)))
-    return let(pairs, lambda p: let(
-        F.size(F.array_distinct(F.transform(p, lambda x: F.struct(x["item"], x["doc"])))),
-        lambda n: (n == F.size(F.array_distinct(F.transform(p, lambda x: x["item"]))))
-        & (n == F.size(F.array_distinct(F.transform(p, lambda x: x["doc"]))))))
+    return let(pairs, lambda p: F.size(F.array_distinct(F.transform(p, lambda x: F.struct(x["item"], x["doc"]))))
+               == F.size(F.array_distinct(F.transform(p, lambda x: x["item"]))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -103,18 +102,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         docs.select("doc_id", "text", text_hash).join(candidates, same_text)
         .select("doc_id", "text_hash", "item", "coverage", words(F.col("text")).alias("doc_words")),
         "texts")
-    # Where most windows of the item line up with the document.
+    # Each place where enough windows of the item line up with the document, or else the best ones.
     aligned = (
         texts.select("doc_id", "text_hash", "item", F.posexplode(windows(F.col("doc_words"))).alias("doc_at", "window"))
         .join(known, ["item", "window"])
         .groupBy("doc_id", "text_hash", "item", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("matched"))
-        .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "item")
-        .agg(F.max(F.struct(F.size("matched").alias("n"), "shift", "matched")).alias("best"))
+        .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("item").alias("found_item"))
+        .agg(F.max(F.size("matched")).alias("most"), F.collect_list(F.struct("shift", "matched")).alias("places"))
     )
-    same_values = _same_values(F.col("item_words"), F.col("doc_words"), F.col("best.shift"), F.col("best.matched"))
+    enough = F.least(F.col("most"), F.col("n_windows") * COVERAGE)
+    same_values = F.exists("places", lambda p: (F.size(p["matched"]) >= enough) & _same_values(
+        F.col("item_words"), F.col("doc_words"), p["shift"], p["matched"]))
     return (
-        texts.join(aligned.withColumnRenamed("item", "found_item"), same_text & (F.col("item") == F.col("found_item")))
+        texts.join(aligned, same_text & (F.col("item") == F.col("found_item")))
         .join(items, "item").where(same_values)
         .select("doc_id", "text_hash", "item_id", "coverage").distinct()
     )

@@ -88,6 +88,16 @@ def test_leaks_with_and_without_new_values(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_next_to_other_values_and_with_equal_values(spark):
+    question = "Yesterday Anna bought 12 apples and gave 5 of the apples to Boris who already had 12 pears at home."
+    other = "Yesterday Clara bought 30 apples and gave 7 of the apples to David who already had 44 pears at home."
+    equal = question.replace("12", "7").replace("5", "7")
+    texts = [f"{question}\nSome words between.\n{other}", f"{other}\nSome words between.\n{question}", equal, other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, question)], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()) == [0, 1, 2]
+
+
 def test_leaks_in_capitals(spark):
     question = "The river that runs by the old mill is wider in spring than at any other time. Why is that so?"
     docs = spark.createDataFrame(
