@@ -98,6 +98,18 @@ def test_leaks_next_to_other_values_and_with_equal_values(spark):
     assert sorted(r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()) == [0, 1, 2]
 
 
+def test_leaks_with_new_names_at_the_start_of_sentences(spark):
+    question = ("Betty saves money for a new wallet which costs 100 dollars. Betty has only half of the money. "
+                "Betty's parents gave her 15 for that purpose, and the rest is missing. How much more is needed?")
+    texts = [
+        question.replace("Betty", "Clara").replace("100", "80"), question,
+        question.replace("Betty saves", "Clara saves").replace("Betty has", "Doris has").replace("Betty's", "Emma's"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, question)], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()) == [0, 1]
+
+
 def test_leaks_in_capitals(spark):
     question = "The river that runs by the old mill is wider in spring than at any other time. Why is that so?"
     docs = spark.createDataFrame(
