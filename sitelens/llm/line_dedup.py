@@ -7,7 +7,7 @@ word, the lengths of the lines and a 64-bit summary of each rule out most of tho
 left is verified on the full sets.
 
 Of equal sets, only the first line takes part in the join.  A line goes if its set occurred
-before or matches a set that did.  Short lines, such as headings, are left alone.
+before or matches a set that did.  That holds for lines of any length but empty ones.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from sitelens.llm.storage import Scratch, read
 
 # Similarity 0.8 as a fraction, to compare whole numbers.
 NUMERATOR, DENOMINATOR = 4, 5
-# Lines with fewer distinct words are kept.
-MIN_WORDS = 5
 # Lines that share a rare word with more sets than this meet one of them before all others.
 CROWD = 64
 # The join of all rare words runs in so many parts, one after the other, to use less disk at a time.
@@ -142,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                     F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .select("doc_id", "text_hash", "line", F.explode(F.array(_word_set(F.col("content"), rarity))).alias("words"))
-        .where(F.size("words") >= MIN_WORDS)
+        .where(F.size("words") > 0)
         .select("doc_id", "text_hash", "line", F.size("words").alias("n"), F.xxhash64("words").alias("key"),
                 F.hash("words").alias("key2"), _parity(F.col("words")).alias("parity"),
                 F.slice("words", 1, prefix.cast("int")).alias("prefix")),
@@ -160,13 +158,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Where many sets share a rare word, each first meets only the earliest of them.  That settles
     # most lines of a large group of copies; two settled lines need no comparison later.
-    rare = sets.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+    # Sets of fewer than NUMERATOR words match equal ones only.
+    rare = sets.where(F.col("n") >= NUMERATOR).select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
     crowded = scratch.save(rare.groupBy("word").count().where(F.col("count") > CROWD).select("word"), "crowded")
     earliest = scratch.save(
         rare.join(crowded, "word").groupBy("word").agg(F.min(F.struct("id", "n", "parity", "at")).alias("e")).select("e.*", "word"), "earliest")
     settled = _later(_pairs(rare, earliest, F.col("id_x") != F.col("id_y")), docs, scratch)
 
-    marked = sets.join(settled.withColumn("late", F.lit(True)), "id", "left")
+    marked = sets.where(F.col("n") >= NUMERATOR).join(settled.withColumn("late", F.lit(True)), "id", "left")
     rare = marked.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"), "late")
     unsettled_later = (F.col("id_x") < F.col("id_y")) & F.col("late_y").isNull()
     parts = [rare.where(F.pmod("word", F.lit(PARTS)) == part) for part in range(PARTS)]
