@@ -6,7 +6,7 @@ with IC(e) = -log P(e) as the information in the entity and PMI(w; e) as what th
 says about it, the word discloses the share PMI / IC.  Both are estimated from
 document counts over the whole corpus.  A word that occurs almost only next to one
 entity (a name, a customer number) discloses nearly all of it, and is marked wherever
-it stands near that entity.
+it stands, in texts without the entity too.
 
 Evidence counts only if the word meets the entity in several different contexts,
 so copies of one text prove nothing.
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ MIN_CONTEXTS = 3
 # Share of an entity's information from which a word is generalised, or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 
+# Size of the filter that finds candidates for disclosing words in a text.
+FILTER_BITS = 1 << 20
+
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -86,9 +91,9 @@ def _entity(kind: str, value: str) -> str:
 
 
 def _nearby(text: str, spans: list[Span]) -> list[dict]:
-    """Each word near an entity once, with its places and a digest of the first context."""
+    """Each word near an entity once, with a digest of the first context."""
     taken = sorted((start, end) for _, start, end in spans)
-    found: dict[tuple[str, str], dict] = {}
+    found: dict[tuple[str, str], str] = {}
     for kind, start, end in spans:
         low = max(0, start - WINDOW_CHARS)
         before = [m for m in WORD.finditer(text, low, start) if m.start() > low or not low][-WINDOW_WORDS:]
@@ -99,24 +104,21 @@ def _nearby(text: str, spans: list[Span]) -> list[dict]:
         context = hashlib.blake2b(" ".join(m.group().lower() for m in near).encode(), digest_size=8).hexdigest()
         entity = _entity(kind, text[start:end])
         for m in near:
-            row = found.setdefault((entity, m.group().lower()), {"context": context, "places": set()})
-            row["places"].add(m.span())
-    return [
-        {"entity": e, "word": w, "context": row["context"],
-         "places": [{"start": s, "end": t} for s, t in sorted(row["places"])]}
-        for (e, w), row in found.items()
-    ]
+            found.setdefault((entity, m.group().lower()), context)
+    return [{"entity": e, "word": w, "context": context} for (e, w), context in found.items()]
 
 
 def join_spans(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-_NEARBY = "array<struct<entity: string, word: string, context: string, places: array<struct<start: int, end: int>>>>"
-_ARROW_NEARBY = pa.list_(pa.struct([
-    ("entity", pa.string()), ("word", pa.string()), ("context", pa.string()),
-    ("places", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-]))
+_NEARBY = "array<struct<entity: string, word: string, context: string>>"
+_ARROW_NEARBY = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()), ("context", pa.string())]))
+_ARROW_PLACES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def _text_key(text: str) -> str | None:
+    return hashlib.md5(text.encode("utf-8", "surrogatepass")).hexdigest() if text else None
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +128,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = value.as_py() or ""
             spans = find_identifiers(text)
             base.append(join_spans(spans))
-            keys.append(hashlib.md5(text.encode("utf-8", "surrogatepass")).hexdigest() if spans else None)
+            keys.append(_text_key(text))
             entities.append(sorted({_entity(k, text[s:e]) for k, s, e in spans}))
             nearby.append(_nearby(text, spans) if spans else [])
         yield pa.RecordBatch.from_arrays(
@@ -135,6 +137,48 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "base", "entities", "nearby"])
 
 
+def _word_filter(words: DataFrame) -> bytes:
+    """A bit for each hash of ``words(word)``: a table of fixed size that rules out most other words."""
+    place = F.crc32(F.col("word").cast("binary")).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = {row.part: bytes(row.bits) for row in parts}
+    size = len(next(iter(bits.values()), b"")) or FILTER_BITS // 8
+    return b"".join(bits.get(part + 1, bytes(size)) for part in range(FILTER_BITS // 8 // size))
+
+
+def _find_words(bits: Broadcast):
+    """Places of the words that pass the filter, outside identifiers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = bits.value
+        for batch in batches:
+            keys, words, places = [], [], []
+            for value in batch.column("text"):
+                text = value.as_py() or ""
+                wanted = set()
+                for word in set(WORD.findall(text)):
+                    at = zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) & (FILTER_BITS - 1)
+                    if table[at >> 3] >> (at & 7) & 1:
+                        wanted.add(word)
+                if not wanted:
+                    continue
+                taken = sorted((start, end) for _, start, end in find_identifiers(text))
+                free, next_taken = {}, 0
+                for m in WORD.finditer(text):
+                    while next_taken < len(taken) and taken[next_taken][1] <= m.start():
+                        next_taken += 1
+                    if m.group() in wanted and not (next_taken < len(taken) and taken[next_taken][0] < m.end()):
+                        free.setdefault(m.group().lower(), []).append({"start": m.start(), "end": m.end()})
+                keys += [_text_key(text)] * len(free)
+                words += free.keys()
+                places += free.values()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.string()), pa.array(words, pa.string()), pa.array(places, _ARROW_PLACES)],
+                names=["text_key", "word", "places"])
+
+    return run
+
+
 def _disclosing(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``entity, word, disclosure`` of the words that give an entity away."""
     n = max(2, found.count())
@@ -157,7 +201,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """Identifiers and disclosing words in each text of ``docs(doc_id, text)``.
 
     Returns one row per input row: ``doc_id``; ``text_key``, the MD5 of the text or
-    null if it has no identifier; ``base``, the identifiers as comma-joined
+    null if it is empty; ``base``, the identifiers as comma-joined
     ``kind:start:end`` in code points; and ``terms``, the disclosing words as an array
     of ``start, end, disclosure``.  A null text is an empty one.
     """
@@ -167,14 +211,16 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
             _scan, f"doc_id long, text_key string, base string, entities array<string>, nearby {_NEARBY}"),
         "identifiers",
     )
-    disclosing = scratch.save(_disclosing(found, docs), "disclosing")
+    disclosing = scratch.save(
+        _disclosing(found, docs).groupBy("word").agg(F.max("disclosure").alias("disclosure")), "disclosing")
+    bits = docs.sparkSession.sparkContext.broadcast(_word_filter(disclosing))
     # Copies of a text get the same words, so each distinct text is looked up once.
     terms = (
-        found.select("text_key", F.explode("nearby").alias("p"))
-        .groupBy("text_key", "p.entity", "p.word").agg(F.first("p.places").alias("places"))
-        .join(disclosing, ["entity", "word"])
+        docs.select("text").mapInArrow(
+            _find_words(bits), "text_key string, word string, places array<struct<start: int, end: int>>")
+        .join(disclosing, "word").groupBy("text_key", "word")
+        .agg(F.first("places").alias("places"), F.first("disclosure").alias("disclosure"))
         .select("text_key", "disclosure", F.explode("places").alias("at"))
-        .groupBy("text_key", "at").agg(F.max("disclosure").alias("disclosure"))
         .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("at.start", "at.end", "disclosure"))).alias("terms"))
     )
     return found.select("doc_id", "text_key", "base").join(scratch.save(terms, "terms"), "text_key", "left")
@@ -187,14 +233,15 @@ def sanitise(docs: DataFrame) -> DataFrame:
     ``REMOVE_FROM`` of an entity is removed; others become ``[NUMBER]`` or ``[TERM]``.
     Other columns stay as they are.
     """
-    spans = find_disclosures(docs).where("text_key is not null").groupBy("text_key").agg(
+    spans = find_disclosures(docs).where("text_key is not null and (base != '' or terms is not null)").groupBy("text_key").agg(
         F.first("base").alias("base"), F.first("terms").alias("terms"))
 
     @F.udf("string")
     def rewrite(text, base, terms):
-        if text is None or not base:
+        if text is None or not (base or terms):
             return text
-        cuts = [(int(s), int(e), f"[{k.upper()}]") for k, s, e in (part.split(":") for part in base.split(","))]
+        known = [part.split(":") for part in base.split(",")] if base else []
+        cuts = [(int(s), int(e), f"[{k.upper()}]") for k, s, e in known]
         for t in terms or []:
             general = "[NUMBER]" if text[t.start : t.end].isdigit() else "[TERM]"
             cuts.append((t.start, t.end, "" if t.disclosure >= REMOVE_FROM else general))
