@@ -36,6 +36,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}+")
+# Small letters, or one capital before them, make a long word; random letters mix both.
+_LONG_WORD = re.compile(r"[A-Za-z][a-z]+")
 _SENSITIVE = re.compile(
     r"(?<![a-z])(?:secret|token|passw(?:or)?d|pwd|(?:api|access|private|secret)[ _-]?key|key|credentials?|auth"
     r"|authorization|bearer|signature|login)(?![a-z])", re.IGNORECASE)
@@ -79,8 +81,7 @@ class NoveltyScanner:
         spans = []
         for m in _CANDIDATE.finditer(text):
             start, end = m.span()
-            # A secret of this length mixes digits with letters; a long word does not.
-            if m.group().isalpha() or m.group().isdigit() or any(s < end and start < e for _, s, e in known):
+            if _LONG_WORD.fullmatch(m.group()) or any(s < end and start < e for _, s, e in known):
                 continue
             if not _SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start):
                 continue
