@@ -136,7 +136,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(bounded_sample(known, "doc_id", MAX_TRAINING_ROWS))
     texts = docs.where("text is not null").select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
-    model = texts.coalesce(1).sortWithinPartitions("text").mapInArrow(_fit_task, "weights binary, intercept double").first()
+    # A shuffle, so that all tasks read the table and only the sample reaches the one that fits.
+    model = texts.repartition(1).sortWithinPartitions("text").mapInArrow(_fit_task, "weights binary, intercept double").first()
     return np.frombuffer(model.weights, np.float32), model.intercept
 
 
