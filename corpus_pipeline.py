@@ -7,7 +7,7 @@ stage reads it.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm import bpe, decontamination, languages, line_dedup, minhash
@@ -15,10 +15,11 @@ from sitelens.llm.storage import Scratch, read
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language and fill in missing languages."""
-    found = languages.identify(docs, docs).where(F.col("lang_pred") != languages.UNKNOWN)
+    """Drop documents without letters and fill in missing languages, if any can be learned."""
+    known = F.col("lang_pred") != languages.UNKNOWN
+    found = languages.identify(docs, docs).where(known | F.col("doc.text").rlike(r"\p{L}"))
     return found.select(
-        F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
+        F.col("doc").withField("lang", F.coalesce("doc.lang", F.when(known, F.col("lang_pred")))).alias("doc")).select("doc.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -28,17 +29,33 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Da
         F.col("doc").withField("n_chars", F.length("doc.text").cast("long")).alias("doc")).select("doc.*")
 
 
+def _same_row(docs: DataFrame) -> Column:
+    """Whether a row of ``docs`` has the id, or lack of one, and the text of ``found_id, found_hash``."""
+    return docs["doc_id"].cast("long").eqNullSafe(F.col("found_id")) & (F.xxhash64(docs["text"]) == F.col("found_hash"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    dropped = Scratch(spark, "near-duplicates").save(dropped, "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates: the first by id, or by text if none has an id."""
+    scratch = Scratch(spark, "near-duplicates")
+    members = scratch.save(
+        minhash.near_duplicates(docs).where("component is not null")
+        .groupBy("component", F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+        .agg(F.count("*").alias("n")), "members")
+    row = F.struct(F.isnull("found_id").alias("no_id"), "found_id", "found_hash")
+    first = members.groupBy("component").agg(F.min(row).alias("first"))
+    members = members.join(first, "component").withColumn("is_first", row.eqNullSafe(F.col("first")))
+    # The first of a group stays as it is, unless the whole row is repeated.
+    found = scratch.save(members.where("not is_first or n > 1").select("found_id", "found_hash", "is_first"), "found")
+    repeated = docs.join(found.where("is_first"), _same_row(docs), "left_semi")
+    once = repeated.withColumn("found_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "found_hash"]).drop("found_hash")
+    return docs.join(found, _same_row(docs), "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that contain benchmark questions."""
-    leaks = decontamination.find_leaks(docs, read(spark, base, "benchmark")).select("doc_id").distinct()
-    return docs.join(Scratch(spark, "leaks").save(leaks, "found"), "doc_id", "left_anti")
+    leaks = decontamination.find_leaks(docs, read(spark, base, "benchmark")).select(
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    return docs.join(Scratch(spark, "leaks").save(leaks, "found"), _same_row(docs), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

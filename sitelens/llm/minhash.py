@@ -98,9 +98,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(None if low is None else _bands(low))
             signatures.append(None if low is None else low.astype(np.uint16).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(keys, pa.string()), pa.array(sizes, pa.int64()),
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(keys, pa.string()), pa.array(sizes, pa.int64()),
              pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-            names=["doc_id", "set_key", "n_shingles", "bands", "signature"],
+            names=["doc_id", "text_hash", "set_key", "n_shingles", "bands", "signature"],
         )
 
 
@@ -160,16 +160,18 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     """Group documents whose shingle sets have a similarity of ``percent`` or more.
 
     Takes ``doc_id, text`` and returns one row per input row: ``doc_id,
-    n_shingles, component_id, kept``.  ``component_id`` is the smallest ``doc_id``
+    n_shingles, component_id, kept, text_hash, component``.  ``text_hash`` is
+    ``xxhash64(text)``; ``component`` names the group, also if no row of it has an id,
+    and is null for texts without words.  ``component_id`` is the smallest ``doc_id``
     reachable over links and ``kept`` marks that document.  Texts that are null or
     without words link with nothing.  Rows that repeat an id share its fate; a row
     without an id is kept unless its group has a document with one.
     """
     scratch = Scratch(docs.sparkSession, "minhash")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketches = scratch.save(
         docs.mapInArrow(
-            _sketch, "doc_id long, set_key string, n_shingles long, bands array<long>, signature binary"),
+            _sketch, "doc_id long, text_hash long, set_key string, n_shingles long, bands array<long>, signature binary"),
         "sketches",
     )
     nodes = scratch.save(
@@ -205,15 +207,15 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     labels = nodes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     labels = labels.select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
     first = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    keys = labels.join(first, "component").select("set_key", "component_id")
+    keys = labels.join(first, "component").select("set_key", "component", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return scratch.finish(
-        sketches.select("doc_id", "n_shingles", "set_key").join(keys, "set_key", "left").select(
+        sketches.select("doc_id", "text_hash", "n_shingles", "set_key").join(keys, "set_key", "left").select(
             "doc_id", "n_shingles", component.alias("component_id"),
-            F.col("doc_id").eqNullSafe(component).alias("kept")),
+            F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash", "component"),
         "groups")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups over all ``documents``, at a similarity of 0.85."""
-    return near_duplicates(read(spark, base, "documents"), percent=85)
+    return near_duplicates(read(spark, base, "documents"), percent=85).drop("text_hash", "component")
