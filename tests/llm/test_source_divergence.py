@@ -53,18 +53,11 @@ def test_matches_plain_computation(spark):
     assert set(found) == plain_divergence(docs, 4)
 
 
-def test_counts_beyond_memory_and_batches(spark, monkeypatch):
-    # Counts handed over after every text must add up all the same.
-    count = source_divergence._count_chunks(3)
-    monkeypatch.setattr(source_divergence, "_FLUSH", 1)
-    import pyarrow as pa
-
-    batch = pa.RecordBatch.from_pydict({"doc": [1, 2, 3], "lang": [b"en"] * 3, "source": [b"s"] * 3, "text": [b"a b a", b"a c", b"a"]})
-    rows = [r for out in count(iter([batch, batch])) for r in out.to_pylist()]
-    total = Counter()
-    for row in rows:
-        total[row["chunk"]] += row["n"]
-    assert len(rows) > 3 and total == {b"a": 8, b"b": 2, b"c": 2}
+def test_counts_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(source_divergence, "BLOCK", 1)
+    docs = [("en", "ab"[i % 2], t) for i, t in enumerate(["x y x", "x. z", "x! y", "Y y", "z, (z)", "w W", "w"] * 3)]
+    found = {tuple(r) for r in source_divergence.divergence(spark.createDataFrame(docs, COLUMNS)).collect()}
+    assert found == plain_divergence(docs, 200)
 
 
 def test_empty_table(spark):
