@@ -1,10 +1,11 @@
 """Column expressions that read HTML without a DOM.
 
-Pages are wide strings, so everything here is a built-in Spark SQL expression
-(regular expressions, ``split``/``transform``) evaluated inside the JVM next to
-the data.  Only linear-time patterns are used: lazy ``.*?`` over single
-characters and character classes, never a repeated alternation group, which
-would recurse once per character and overflow the stack on long pages.
+Pages are wide strings, so everything here is a built-in Spark SQL expression evaluated inside the
+JVM next to the data.  Each function reads a page once, from tag to tag: a comment, a script, a
+style or a tag with all its attributes is one match, so nothing inside an attribute's value is
+taken for markup.  Only linear-time patterns are used: possessive groups and lazy ``.*?`` over
+single characters, never a repeated group that backtracks, which would recurse once per character
+and overflow the stack on long pages.
 """
 
 from __future__ import annotations
@@ -16,14 +17,19 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.exprs import col, let, reusable
 
-# Comments, scripts and styles (with their content): invisible to readers.
-NOISE_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-# Any start tag, end tag, doctype or processing instruction.
 # The inside of a tag: a quoted attribute value is one unit, which may hold a ``>``.
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-TAG_PATTERN = r"<[A-Za-z/!?]" + _INSIDE_TAG + ">"
-# Stands in for a removed tag until neighbouring tags are merged.
-_MARK = "\u0001"
+# A tag that is never closed reaches to the end of the page.
+_TAG_END = r"(?:>|\z)"
+_NAME_END = r"(?![^\s/>])"
+# Comments, scripts and styles with their content, up to the end of the page if they are never
+# closed: invisible to readers.
+_NOISE = (
+    r"<!--.*?(?:-->|\z)|<(script|style)" + _NAME_END + _INSIDE_TAG
+    + _TAG_END + r".*?(?:</\1" + _NAME_END + _INSIDE_TAG + _TAG_END + r"|\z)"
+)
+# Enclose what is kept of a tag while the text around it is cleaned.
+_OPEN, _CLOSE = "\u0001", "\u0002"
 # Separates the entries of a list packed into one string literal.
 _FIELD = "\u0002"
 
@@ -83,8 +89,6 @@ def _numeric_reference(digits: Column, radix: int, remap: Column) -> Column:
     )
 
 
-
-
 def _named_map() -> Column:
     """Name -> text map of the HTML5 references.
 
@@ -117,8 +121,8 @@ def decode_entities(text: Column) -> Column:
 
 
 def _decode_piece_lambda(piece: Column, names: Column, remap: Column) -> Column:
-    dec = F.regexp_extract(piece, r"^#([0-9]+);?", 1)
-    hexa = F.regexp_extract(piece, r"^#[xX]([0-9a-fA-F]+);?", 1)
+    dec = F.regexp_extract(piece, r"^#0*([0-9]+);?", 1)
+    hexa = F.regexp_extract(piece, r"^#[xX]0*([0-9a-fA-F]+);?", 1)
     numeric_len = F.length(F.regexp_extract(piece, r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?", 0))
     name = F.regexp_extract(piece, r"^[^\t\n\f <&#;]{1,32};?", 0)
     full = F.try_element_at(names, name)
@@ -140,9 +144,11 @@ def _decode_piece_lambda(piece: Column, names: Column, remap: Column) -> Column:
     )
 
 
-def strip_noise(html_col: Column) -> Column:
-    """Remove comments and script/style elements with their content."""
-    return F.regexp_replace(html_col, NOISE_PATTERN, "")
+def _marked(html_col: Column, kept: str) -> Column:
+    """Remove comments, scripts, styles and tags, but leave what ``kept`` matches of a tag, enclosed."""
+    tag = "<(" + kept + ")" + _INSIDE_TAG + _TAG_END + "|<[A-Za-z/!?]" + _INSIDE_TAG + _TAG_END
+    marked = F.regexp_replace(html_col, "(?is)" + _NOISE + "|" + tag, _OPEN + "$2" + _CLOSE)
+    return F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))
 
 
 def collapse_space(text: Column) -> Column:
@@ -152,67 +158,67 @@ def collapse_space(text: Column) -> Column:
 
 @reusable
 def visible_text(html_col: Column | str, sep: str = " ") -> Column:
-    """Visible text of a page: tags become ``sep``, references are decoded.
+    """Visible text of a page: its text nodes that are not blank, joined by ``sep``.
 
-    Neighbouring tags with only white space between them give one separator,
-    and white space is collapsed and trimmed at the end.
+    Tags divide the text into nodes.  References are decoded, and runs of white space in a node
+    become one space.
     """
-    s = strip_noise(col(html_col))
-    s = F.regexp_replace(s, TAG_PATTERN, _MARK)
-    s = F.regexp_replace(s, r"(?U)\u0001(?:\s*\u0001)+", _MARK)
-    s = decode_entities(s)
-    s = F.replace(s, F.lit(_MARK), F.lit(sep)) if sep != _MARK else s
-    return collapse_space(s)
+    s = collapse_space(decode_entities(_marked(col(html_col), "[A-Za-z/!?]")))
+    tag = _OPEN + "." + _CLOSE
+    s = F.btrim(F.regexp_replace(s, f" ?{tag}(?: ?{tag})*+ ?", _OPEN), F.lit(" " + _OPEN))
+    return F.replace(s, F.lit(_OPEN), F.lit(sep))
 
 
-def inner_text(fragment: Column) -> Column:
-    """Text of an element's inner markup: tags vanish, references decoded."""
-    s = F.regexp_replace(fragment, TAG_PATTERN, "")
-    return collapse_space(decode_entities(s))
+def attribute_values(tag: Column, name: str) -> Column:
+    """Quoted values of the attribute ``name`` in a tag, with their quotes.
+
+    Other attributes are read over, so their values are not searched.
+    """
+    other = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+    wanted = r"""(?i)(?<=[\s"'/])""" + name + r"""\s*+=\s*+("[^"]*+"|'[^']*+')"""
+    return F.filter(F.regexp_extract_all(tag, F.lit(wanted + "|" + other), 1), lambda v: v != "")
 
 
-# Title, heading and time elements that have a closing tag.  Only the opening tag is consumed,
-# so that elements inside others are found as well.
-ELEMENT_PATTERN = r"(?is)<(title|h[1-6]|time)\b(" + _INSIDE_TAG + r")>(?=(.*?)</\1\s*>)"
-DATETIME_ATTR_PATTERN = r"""(?is)(?:^|\s)datetime\s*=\s*("[^"]*"|'[^']*')"""
+def _unquoted(value: Column) -> Column:
+    return F.substring(value, F.lit(2), F.length(value) - 2)
+
+
+_ELEMENT = "title|h[1-6]|time"
+# An opening tag followed by the closing one before the next tag of that name.  Only the opening
+# tag is consumed, so that elements inside others are found as well.
+_ELEMENT_PATTERN = (
+    f"(?is){_OPEN}({_ELEMENT})([^{_CLOSE}]*+){_CLOSE}"
+    rf"(?=((?:[^{_OPEN}]++|{_OPEN}(?!/?\1(?![^\s/{_CLOSE}])))*+){_OPEN}/\1)"
+)
 
 
 @reusable
 def elements(html_col: Column | str) -> Column:
-    """Array of ``struct(pos, tag, text, datetime)`` in document order."""
-    def zipped_of(cleaned: Column) -> Column:
-        tags = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 1)
-        attrs = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 2)
-        inners = F.regexp_extract_all(cleaned, F.lit(ELEMENT_PATTERN), 3)
-        return F.arrays_zip(tags.alias("tag"), attrs.alias("attrs"), inners.alias("inner"))
+    """Array of ``struct(tag, text, datetime)``: titles, headings and times in document order.
 
-    zipped = let(strip_noise(col(html_col)), zipped_of)
+    An element that is not closed before the next one of its name is left out.
+    """
+    def zipped_of(marked: Column) -> Column:
+        tags, attrs, inners = (F.regexp_extract_all(marked, F.lit(_ELEMENT_PATTERN), i) for i in (1, 2, 3))
+        return F.arrays_zip(tags.alias("tag"), attrs.alias("attrs"), inners.alias("inner"))
 
     def one(z: Column) -> Column:
-        quoted = F.regexp_extract(z["attrs"], DATETIME_ATTR_PATTERN, 1)
+        inner = F.regexp_replace(z["inner"], f"{_OPEN}[^{_CLOSE}]*+{_CLOSE}", "")
+        datetime = collapse_space(_unquoted(F.get(attribute_values(z["attrs"], "datetime"), 0)))
         return F.struct(
             F.lower(z["tag"]).alias("tag"),
-            inner_text(z["inner"]).alias("text"),
-            _attr_value(quoted, z["tag"]).alias("datetime"),
+            collapse_space(decode_entities(inner)).alias("text"),
+            F.when(F.lower(z["tag"]) == "time", datetime).alias("datetime"),
         )
 
-    return F.transform(zipped, one)
-
-
-def _attr_value(quoted: Column, tag: Column) -> Column:
-    """Unquoted, trimmed attribute value of a time element; else null."""
-    value = F.regexp_replace(quoted, r"""^["']|["']$""", "")
-    return F.when((F.lower(tag) == "time") & (F.length(quoted) >= 2), collapse_space(value))
-
-
-# href attributes (not data-href and the like) with a quoted value.
-HREF_PATTERN = r"""(?i)(?<![\w:.-])href\s*=\s*("[^"]*"|'[^']*')"""
+    kept = f"/?(?:{_ELEMENT})" + _NAME_END + _INSIDE_TAG
+    return F.transform(let(_marked(col(html_col), kept), zipped_of), one)
 
 
 @reusable
 def hrefs(html_col: Column | str) -> Column:
     """Array of decoded href values in document order; empty and ``/`` skipped."""
-    tags = F.regexp_extract_all(strip_noise(col(html_col)), F.lit("<[A-Za-z]" + _INSIDE_TAG + ">"), 0)
-    quoted = F.flatten(F.transform(tags, lambda t: F.regexp_extract_all(t, F.lit(HREF_PATTERN), 1)))
-    values = F.transform(quoted, lambda q: decode_entities(F.regexp_replace(q, r"""^["']|["']$""", "")))
+    tags = F.regexp_extract_all(col(html_col), F.lit("(?is)" + _NOISE + "|(<[A-Za-z]" + _INSIDE_TAG + _TAG_END + ")"), 2)
+    quoted = F.flatten(F.transform(F.filter(tags, lambda t: t.rlike("(?i)href")), lambda t: attribute_values(t, "href")))
+    values = F.transform(quoted, lambda q: decode_entities(_unquoted(q)))
     return F.filter(values, lambda v: (v != "") & (v != "/"))

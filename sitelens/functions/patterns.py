@@ -40,15 +40,18 @@ def _alternation(tokens) -> str:
     return "|".join(re.escape(t) for t in sorted(tokens, key=lambda t: (-len(t), t)))
 
 
-# Not inside a word or a number.
-_NO_WORD_BEFORE = r"(?<![\p{L}\p{N}])(?<![0-9][.,])"
+# Not inside a word.
+_NO_WORD_BEFORE = r"(?<![\p{L}\p{N}])"
 _NO_WORD_AFTER = r"(?![\p{L}\p{N}])"
-# Possessive, as nothing that follows a number can be a part of it: long numbers are read once.
-_NUMBER = r"[0-9]++(?:[.,][0-9]++)*+"
+# A number doesn't start at a later group of another one, which was tried before, unless a letter
+# touches that one.  It is possessive, as nothing that follows a number can be a part of it.  So
+# long numbers are read once.
+_NUMBER_START = r"(?:(?<![0-9][.,])|(?<=[\p{L}\p{N}&&[^0-9]][0-9]{1,30}[.,]))"
+_NUMBER = _NUMBER_START + r"[0-9]++(?:[.,][0-9]++)*+"
 _WORD_NUMBER = r"(?:" + _alternation(NUMBER_WORDS) + r")(?!\p{L})"
 _QUANTITY = r"(?:" + _NUMBER + "|" + _WORD_NUMBER + ")"
 # A whole number written with a trailing ",000" group (no decimals).
-_THOUSANDS = r"[0-9]++(?:,[0-9]++)++(?<=,000)(?![.,]?[0-9])"
+_THOUSANDS = _NUMBER_START + r"[0-9]++(?:,[0-9]++)++(?<=,000)(?![.,]?[0-9])"
 
 
 def money_pattern(require_currency: bool = False, wide: bool = False) -> str:
