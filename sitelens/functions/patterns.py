@@ -46,7 +46,7 @@ _NO_WORD_AFTER = r"(?![\p{L}\p{N}])"
 # A number doesn't start at a later group of another one, which was tried before, unless a letter
 # touches that one.  It is possessive, as nothing that follows a number can be a part of it.  So
 # long numbers are read once.
-_NUMBER_START = r"(?:(?<![0-9][.,])|(?<=[\p{L}\p{N}&&[^0-9]][0-9]{1,30}[.,]))"
+_NUMBER_START = r"(?=[0-9])(?>(?<![0-9][.,])|(?<=[\p{L}\p{N}&&[^0-9]][0-9]{1,30}[.,]))"
 _NUMBER = _NUMBER_START + r"[0-9]++(?:[.,][0-9]++)*+"
 _WORD_NUMBER = r"(?:" + _alternation(NUMBER_WORDS) + r")(?!\p{L})"
 _QUANTITY = r"(?:" + _NUMBER + "|" + _WORD_NUMBER + ")"

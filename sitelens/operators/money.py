@@ -92,19 +92,28 @@ def number_words_to_digits(value: Column) -> Column:
 _AMOUNT = r"([0-9]+(?:[.,][0-9]+)*)"
 
 
-def amount_value(funding: Column) -> Column:
-    """Numeric amount: ',' groups, '.' decimal, times the magnitude."""
-    number = F.regexp_extract(funding, _AMOUNT, 1)
-    base = F.replace(number, F.lit(","), F.lit("")).try_cast("double")
+def _magnitude(funding: Column) -> Column:
     low = F.lower(funding)
-    factor = (
+    return (
         F.when(low.rlike(r"(?<!\p{L})millions?(?!\p{L})"), F.lit(1e6))
         .when(low.rlike(r"(?<!\p{L})thousands?(?!\p{L})"), F.lit(1e3))
         .when(low.rlike(r"(?<!\p{L})(?:billions?|bn)(?!\p{L})"), F.lit(1e9))
         .when(low.rlike(r"[0-9]m(?!\p{L})"), F.lit(1e6))
         .otherwise(F.lit(1.0))
     )
-    return F.when(number != "", base * factor)
+
+
+def amount_value(funding: Column) -> Column:
+    """Numeric amount: ',' groups, '.' decimal, times the magnitude."""
+    number = F.regexp_extract(funding, _AMOUNT, 1)
+    base = F.replace(number, F.lit(","), F.lit("")).try_cast("double")
+    return F.when(number != "", base * _magnitude(funding))
+
+
+def exact_amount(funding: Column) -> Column:
+    """The amount as a decimal number, to tell whether two are equal; null beyond 20 digits."""
+    number = F.replace(F.regexp_extract(funding, _AMOUNT, 1), F.lit(","), F.lit(""))
+    return number.try_cast("decimal(28,8)") * _magnitude(funding).cast("decimal(10,0)")
 
 
 _THREE_LETTER = sorted(c.lower() for c in CURRENCIES if len(c) == 3 and c.isalpha() and c.lower() not in CURRENCY_CODES)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions import markup
-from sitelens.operators import graphs, keywords, labels, language, similarity, text
+from sitelens.operators import graphs, keywords, labels, language, neighbours, similarity, text
 from sitelens.plans.site_profiles import SitePlan
 from sitelens.plans.funding_rounds import RoundsPlan
 from sitelens.session import ensure_checkpoint_dir
@@ -99,6 +99,22 @@ def ranked_description(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def similar_sites(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For each site the ``k`` others whose homepage text is most alike."""
+    ensure_checkpoint_dir(spark)
+    plan = _site_plan(spark, base)
+    docs = _homepage_docs(plan).checkpoint()
+    scores = keywords.tfidf(docs, plan.stopwords, doc="website").where("score > 0").withColumnRenamed("website", "doc").checkpoint()
+    # Mirrored homepages are compared once, under the first of their websites.
+    version = docs.select("website", F.sha2("text", 256).alias("version"))
+    first = version.groupBy("version").agg(F.min("website").alias("doc"))
+    weighed = scores.select("doc", F.lit(True).alias("weighed")).distinct()
+    members = version.join(first, "version").join(weighed, "doc", "left").select("doc", F.col("website").alias("copy"), "weighed").checkpoint()
+    similar = neighbours.most_similar(scores.join(first, "doc", "left_semi"), k)
+    return neighbours.with_copies(similar, members, k).select(
+        F.col("doc").alias("website"), F.col("rank").cast("int").alias("site_rank"), F.col("other").alias("similar_site"), "similarity")
+
+
 def shared_contact_groups(spark: SparkSession, base: str, max_sites: int = 20) -> DataFrame:
     """Connected groups of sites that share an e-mail address or phone number."""
     ensure_checkpoint_dir(spark)

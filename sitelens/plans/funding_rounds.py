@@ -1,7 +1,6 @@
 """Job 2: one funding amount and date per listed news article whose page loads.
 
-Plan: the crawl snapshot (hash-partitioned on ``url``) is semi-joined with the
-distinct valid article URLs, the per-page facts (amount with its tier, date
+Plan: the fetches of the distinct valid article URLs are aggregated to their snapshot, the per-page facts (amount with its tier, date
 with its tier) are computed once per distinct page as row-local array
 expressions, and the compact facts are joined back to every seed row.  HTML
 is never shuffled after the snapshot; repeated seed rows only repeat the small
@@ -47,23 +46,15 @@ class RoundsPlan:
         self.news_links = news_links
         self.crawl_pages = crawl_pages
 
-    @cached_property
-    def fetches(self) -> DataFrame:
-        return crawl.latest_fetches(self.crawl_pages)
-
-    @cached_property
-    def loaded(self) -> DataFrame:
-        return self.fetches.where("loaded").select(*crawl.SNAPSHOT_COLUMNS)
-
     @cached_property
     def seeds(self) -> DataFrame:
         return seeds.valid_news(self.news_links)
 
     @cached_property
     def article_pages(self) -> DataFrame:
-        """Loaded pages listed by at least one valid seed."""
-        urls = self.seeds.select(F.col("news_url").alias("url"))
-        return self.loaded.join(urls, "url", "left_semi")
+        """Loaded pages listed by at least one valid seed; only their fetches are aggregated."""
+        urls = self.seeds.select(F.col("news_url").alias("url")).distinct()
+        return crawl.loaded_pages(self.crawl_pages.join(urls, "url", "left_semi"))
 
     @cached_property
     def page_facts(self) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sitelens.functions import markup
 from sitelens.functions.dates import parse_date
 from sitelens.functions.exprs import present, with_facts
-from sitelens.operators import dates, money
+from sitelens.operators import dates, events, money, names
 from sitelens.plans.funding_rounds import RoundsPlan, page_round_facts
-from sitelens.sources import crawl
+from sitelens.sources import crawl, seeds
 from sitelens.sources.tables import Tables
 
 
@@ -173,3 +173,29 @@ def monthly_funding(spark: SparkSession, base: str) -> DataFrame:
     return joined.groupBy(F.trunc(F.col("date").cast("date"), "month").alias("month"), "currency").agg(
         F.count(F.lit(1)).alias("rounds"), F.sum("amount").alias("total")
     )
+
+
+def funding_events(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct funding events: a client's articles with the same amount close in time."""
+    return events.funding_events(funding_rounds(spark, base))
+
+
+def article_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Client of each funding article: the listed one if known, else the company in its headlines."""
+    t = Tables(spark, base)
+    plan = RoundsPlan(t.news_links, t.crawl_pages)
+    client = seeds.trim_unicode(F.col("client_id"))
+    companies = t.company_sites.select(client.alias("owner"), F.col("company_name").alias("name")).where("owner <> ''")
+    clients = companies.select(F.col("owner").alias("listed_client_id"), F.lit("listed").alias("listed")).distinct()
+    articles = plan.article_pages.select(F.col("url").alias("news_url"), markup.elements("html").alias("elements"))
+    listed = (
+        plan.seeds.select("link_id", "news_url", F.col("client_id").alias("listed_client_id"))
+        .join(articles.select("news_url"), "news_url").join(clients, "listed_client_id", "left")
+    )
+    unknown = listed.where("listed is null").select("news_url")
+    headlines = articles.join(unknown, "news_url", "left_semi").select(F.col("news_url").alias("id"), F.explode("elements").alias("e"))
+    found = names.longest_names(headlines.where("e.tag <> 'time'").select("id", F.col("e.text").alias("text")), companies)
+    return listed.join(found.withColumnRenamed("id", "news_url"), "news_url", "left").select(
+        "link_id", "news_url", "listed_client_id",
+        F.when(F.col("listed").isNotNull(), F.col("listed_client_id")).otherwise(F.col("owner")).alias("client_id"),
+        F.coalesce("listed", F.when(F.col("owner").isNotNull(), F.lit("headline"))).alias("source"))

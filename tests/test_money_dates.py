@@ -20,6 +20,9 @@ def test_money_phrases(spark):
     assert values(spark, lambda c: money.money_in(c, require_currency=True), "5 million users") == []
     assert values(spark, money.money_in, "$9 million and $2 million") == ["$9 million", "$2 million"]
 
+    assert values(spark, money.money_in, "In 2021,$5 million was raised") == ["$5 million"]
+    assert values(spark, money.money_in, "In 2021,five million users; A1,300 million") == ["five million", "300 million"]
+
 
 def test_money_entities_are_wider(spark):
     assert values(spark, money.money_entities_in, "got $5M then 2 billion euros") == ["$5m", "2 billion euros"]
