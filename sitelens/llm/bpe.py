@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import functools
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -35,9 +34,10 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-# States and remembered matches beyond these numbers are forgotten, which bounds memory.
-MAX_STATES = 300_000
-MAX_MATCHES = 400_000
+# States and remembered matches beyond these numbers are forgotten, which bounds memory.  Each task
+# has a tokenizer of its own, so nothing stays in a worker process that later tasks reuse.
+MAX_STATES = 200_000
+MAX_MATCHES = 250_000
 DECODE_IDS = 65_536
 
 
@@ -169,15 +169,9 @@ class Tokenizer:
         return "".join(self.decode_stream([ids]))
 
 
-@functools.lru_cache(maxsize=2)
-def tokenizer(rank_file: bytes) -> Tokenizer:
-    """One tokenizer per vocabulary and Python process."""
-    return Tokenizer(rank_file)
-
-
 def _round_trip(vocabulary: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer(vocabulary.value)
+        bpe = Tokenizer(vocabulary.value)
         for batch in batches:
             counts, encoded, decoded = [], [], []
             for text in batch.column("text"):
@@ -199,11 +193,14 @@ def _round_trip(vocabulary: Broadcast):
 
 def _token_ids(vocabulary: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer(vocabulary.value)
+        bpe = Tokenizer(vocabulary.value)
         for batch in batches:
-            ids = [bpe.encode(text.as_py() or "") for text in batch.column("text")]
+            # Ids stay packed: as Python numbers, those of a batch would take ten times the memory.
+            packed = [bpe.packed(text.as_py() or "") for text in batch.column("text")]
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype="i4")
+            ids = np.frombuffer(b"".join(packed), "<u4").astype("i8")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int64()))], names=["doc_id", "ids"])
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "ids"])
 
     return run
 

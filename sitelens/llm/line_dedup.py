@@ -3,7 +3,7 @@
 A line is the set of its words.  Two lines match if their sets have a Jaccard similarity
 of 0.8 or more.  Words are ordered by rarity, so two matching lines must share one of their
 few rarest words (the prefix); only such pairs are looked at, and the positions of the shared
-word, the lengths of the lines and a 64-bit summary of each rule out most of those.  What is
+word, the lengths of the lines and a 128-bit summary of each rule out most of those.  What is
 left is verified on the full sets.
 
 Of equal sets, only the first line takes part in the join.  A line goes if its set occurred
@@ -67,14 +67,19 @@ def _word_set(line: Column, rarity: Column) -> Column:
 
 
 def _parity(words: Column) -> Column:
-    """64 bits, each telling whether an odd number of words fell on it.
+    """128 bits as two numbers, each bit telling whether an odd number of words fell on it.
 
     A word that only one of two sets has flips one bit, so the sets differ in at least as
     many words as their parities differ in bits.
     """
-    one = F.lit(1).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def half(which: int) -> Column:
+        own = F.filter(words, lambda w: w.bitwiseAND(F.lit(64)) == 64 * which)
+        return F.aggregate(own, none, lambda bits, w: bits.bitwiseXOR(
+            F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.struct(half(0).alias("low"), half(1).alias("high"))
 
 
 def _pairs(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
@@ -87,7 +92,7 @@ def _pairs(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
         x.join(y, "word").where(wanted)
         .where(f"least(n_x, n_y) * {DENOMINATOR} >= greatest(n_x, n_y) * {NUMERATOR}")
         .where(F.expr("least(n_x - at_x, n_y - at_y)") >= least_shared)
-        .where(F.expr("n_x + n_y - bit_count(parity_x ^ parity_y)") >= 2 * least_shared)
+        .where(F.expr("n_x + n_y - bit_count(parity_x.low ^ parity_y.low) - bit_count(parity_x.high ^ parity_y.high)") >= 2 * least_shared)
         .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     )
 
@@ -117,11 +122,14 @@ def _later(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     # shared / (all - shared) >= similarity, with one look at the shared words.
     shared, total = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
-    return scratch.save(
+    later = scratch.save(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(shared * (NUMERATOR + DENOMINATOR) >= total * NUMERATOR).select(F.col("b").alias("id")).distinct(),
         "later",
     )
+    for table in (pairs, wanted, full):
+        scratch.drop(table)
+    return later
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -171,6 +179,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     parts = [rare.where(F.pmod("word", F.lit(PARTS)) == part) for part in range(PARTS)]
     pairs = [scratch.save(_pairs(part, part, unsettled_later), "part") for part in parts]
     others = _later(reduce(DataFrame.union, pairs).distinct(), docs, scratch)
+    for table in (crowded, earliest, *pairs):
+        scratch.drop(table)
     late = settled.union(others).withColumn("late", F.lit(True))
     repeated = scratch.save(
         sets.join(late, "id", "left").where("late or copies > 1")
@@ -197,7 +207,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("lines", i))
     text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     return whole.select(
-        F.col("doc").withField("text", text).alias("doc"), F.coalesce(F.size("lines"), F.lit(0)).alias("removed"))
+        F.col("doc").withField("text", text).alias("doc"), F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
