@@ -36,8 +36,10 @@ SPLIT = regex.compile(
 )
 # States and remembered matches beyond these numbers are forgotten, which bounds memory.  Each task
 # has a tokenizer of its own, so nothing stays in a worker process that later tasks reuse.
-MAX_STATES = 200_000
-MAX_MATCHES = 250_000
+MAX_STATES = 150_000
+MAX_MATCHES = 200_000
+# Documents whose ids are handed over at once.
+ROWS = 500
 DECODE_IDS = 65_536
 
 
@@ -195,12 +197,13 @@ def _token_ids(vocabulary: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Tokenizer(vocabulary.value)
         for batch in batches:
-            # Ids stay packed: as Python numbers, those of a batch would take ten times the memory.
-            packed = [bpe.packed(text.as_py() or "") for text in batch.column("text")]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype="i4")
-            ids = np.frombuffer(b"".join(packed), "<u4").astype("i8")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "ids"])
+            for start in range(0, len(batch), ROWS):
+                rows = batch.slice(start, ROWS)
+                packed = [bpe.packed(text.as_py() or "") for text in rows.column("text")]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype="i4")
+                ids = np.frombuffer(b"".join(packed), "<u4").astype("i8")
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "ids"])
 
     return run
 
