@@ -3,8 +3,8 @@
 Both steps replace edges by edges to smaller neighbours (Kiveris et al.,
 "Connected Components in MapReduce and Beyond"), until every component is a star
 around its smallest node.  A node's neighbours are never gathered: the smallest
-is found by an aggregation and joined back, so a node with millions of
-neighbours stays spread over tasks.
+is found by an aggregation and joined back part by part, so a node with millions
+of neighbours stays spread over tasks.
 """
 
 from __future__ import annotations
@@ -15,18 +15,36 @@ from pyspark.sql import functions as F
 from sitelens.llm.storage import Scratch
 
 
+# Parts over which the rows of one key are spread when their minimum is joined back.
+PARTS = 1024
+
+
+def with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` with ``low``, the smallest ``value`` among the rows of the same ``key``.
+
+    Rows with a null key are left out.  No task reads more than about one of
+    ``PARTS`` parts of a key's rows.
+    """
+    split = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS)).cast("int"))
+    lowest = (
+        split.groupBy(key, "part").agg(F.min(value).alias("low"))
+        .groupBy(key).agg(F.min("low").alias("low"), F.collect_list("part").alias("parts"))
+        .select(key, "low", F.explode("parts").alias("part"))
+    )
+    return split.join(lowest, [key, "part"]).drop("part")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node next to it."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return with_smallest(both, "a", "b").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(smallest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(smallest.select("a", F.col("low").alias("b"))).distinct()
+    found = with_smallest(edges, "a", "b")
+    return found.select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                        F.col("low").alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

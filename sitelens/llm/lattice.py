@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.components import connected_components
+from sitelens.llm.components import connected_components, with_smallest
 from sitelens.llm.storage import Scratch, read
 
 COSINE = 0.95
@@ -215,8 +215,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     labels = nodes.select("node", "vec_id", "copies").join(groups, "node", "left").join(links, "node", "left").select(
         "node", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"))
-    first = labels.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    labels = scratch.save(labels.join(first, "component").select("node", "n_links", "component_id"), "labels")
+    labels = scratch.save(
+        with_smallest(labels, "component", "vec_id").select("node", "n_links", F.col("low").alias("component_id")), "labels")
     component = F.coalesce("component_id", "vec_id")
     return stored.select("vec_id", "node").join(labels, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"),

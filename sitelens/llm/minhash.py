@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.components import connected_components
+from sitelens.llm.components import connected_components, with_smallest
 from sitelens.llm.storage import Scratch, read
 
 SHINGLE_WORDS = 5
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     )
     nodes = scratch.save(
         sketches.where("set_key is not null").groupBy("set_key")
-        .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "bands", "signature")).alias("n"))
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "bands", "signature")).alias("n"))
         .select("set_key", "n.*"),
         "nodes",
     )
@@ -188,10 +188,11 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         clusters.select("component", "component").distinct())
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     wanted = scratch.save(
-        members.join(sizes, "cluster").join(nodes.select("set_key", "doc_id", "signature"), "set_key")
-        .select(F.col("doc_id").alias("wanted_id"), "set_key", "signature", "cluster", "blocks"), "wanted")
+        members.join(sizes, "cluster").join(nodes.select("set_key", "doc_id", "text_hash", "signature"), "set_key")
+        .select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash"), "set_key", "signature", "cluster", "blocks"), "wanted")
     sets = scratch.save(
-        docs.join(wanted.select("wanted_id", "set_key"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+        docs.join(wanted.select("wanted_id", "wanted_hash", "set_key"),
+                  (F.col("text_hash") == F.col("wanted_hash")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")))
         .select("text", "set_key").mapInArrow(_full_sets, "set_key string, shingles array<long>"), "sets")
 
     # Each block of a cluster meets each other one, and itself, in one task.
@@ -206,8 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     labels = nodes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     labels = labels.select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
-    first = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    keys = labels.join(first, "component").select("set_key", "component", "component_id")
+    keys = with_smallest(labels, "component", "doc_id").select("set_key", "component", F.col("low").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return scratch.finish(
         sketches.select("doc_id", "text_hash", "n_shingles", "set_key").join(keys, "set_key", "left").select(

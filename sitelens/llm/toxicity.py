@@ -131,13 +131,16 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fit on at most about ``MAX_TRAINING_ROWS`` texts of ``docs(doc_id, text)``.
 
     ``labels(doc_id, toxic)`` may repeat a document; it is toxic if any label says so.
-    The bounded sample is read by one task on an executor.
+    The bounded sample is read by one task on an executor.  Without any labelled text,
+    or if all have one label, the score is that label's for every text (0 if there is none).
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(bounded_sample(known, "doc_id", MAX_TRAINING_ROWS))
     texts = docs.where("text is not null").select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
     # A shuffle, so that all tasks read the table and only the sample reaches the one that fits.
     model = texts.repartition(1).sortWithinPartitions("text").mapInArrow(_fit_task, "weights binary, intercept double").first()
+    if model is None:
+        return fit([], np.empty(0, np.int64))
     return np.frombuffer(model.weights, np.float32), model.intercept
 
 

@@ -121,12 +121,14 @@ def test_leaks_in_capitals(spark):
 def test_stages_tell_rows_without_or_with_equal_ids_apart(spark, tmp_path):
     question = "The river that runs by the old mill is wider in spring than at any other time of the year."
     texts = [(None, "a b c"), (None, "A b c"), (3, "d e f"), (3, "d e f"), (3, "g h i"), (None, question), (3, question)]
-    docs = spark.createDataFrame([(i, t, None) for i, t in texts], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(
+        [(i, t, None, 3, 4) for i, t in texts], "doc_id long, text string, lang string, found_id long, found_hash long")
     spark.createDataFrame([(9, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.identify_languages(spark, docs, "").count() == len(texts)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [
         (0, "a b c"), (3, "d e f"), (3, "g h i"), (3, question.lower())]
+    assert kept.columns == docs.columns and kept.where("found_id = 3 and found_hash = 4").count() == 4
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in texts[:5])
 
