@@ -29,9 +29,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Da
         F.col("doc").withField("n_chars", F.length("doc.text").cast("long")).alias("doc")).select("doc.*")
 
 
-def _same_row(docs: DataFrame) -> Column:
-    """Whether a row of ``docs`` has the id, or lack of one, and the text of ``found_id, found_hash``."""
-    return docs["doc_id"].cast("long").eqNullSafe(F.col("found_id")) & (F.xxhash64(docs["text"]) == F.col("found_hash"))
+def _same_row(docs: DataFrame, found: DataFrame) -> Column:
+    """Whether a row of ``docs`` has the id, or lack of one, and the text of one of ``found(found_id, found_hash)``."""
+    return docs["doc_id"].cast("long").eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -46,16 +46,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     members = members.join(first, "component").withColumn("is_first", row.eqNullSafe(F.col("first")))
     # The first of a group stays as it is, unless the whole row is repeated.
     found = scratch.save(members.where("not is_first or n > 1").select("found_id", "found_hash", "is_first"), "found")
-    repeated = docs.join(found.where("is_first"), _same_row(docs), "left_semi")
-    once = repeated.withColumn("found_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "found_hash"]).drop("found_hash")
-    return docs.join(found, _same_row(docs), "left_anti").unionByName(once)
+    repeated = docs.join(found.where("is_first"), _same_row(docs, found), "left_semi")
+    once = repeated.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("hash")).dropDuplicates(["doc_id", "hash"])
+    return docs.join(found, _same_row(docs, found), "left_anti").unionByName(once.select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that contain benchmark questions."""
     leaks = decontamination.find_leaks(docs, read(spark, base, "benchmark")).select(
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
-    return docs.join(Scratch(spark, "leaks").save(leaks, "found"), _same_row(docs), "left_anti")
+    found = Scratch(spark, "leaks").save(leaks, "found")
+    return docs.join(found, _same_row(docs, found), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
