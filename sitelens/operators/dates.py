@@ -111,3 +111,18 @@ def article_date_of(elements: Column | str, text: Column | str) -> Column:
         return F.struct(F.coalesce(time, pattern, entity).alias("date"), source.alias("date_source"))
 
     return let(parts, pick)
+
+
+def agreement_with_urls(articles: DataFrame) -> DataFrame:
+    """Share of ``articles(news_url, date, date_source)`` dated in the year and month that their URL names.
+
+    A URL names them by two neighbouring path segments such as ``/2021/03/``; others are left out.
+    """
+    path = F.regexp_extract("news_url", r"^[^:/?#]+://[^/?#]*(/[^?#]*)", 1)
+    named = F.regexp_extract(path, r"/((?:19|20)[0-9]{2}/(?:0[1-9]|1[0-2]))(?=/|$)", 1)
+    dated = articles.select(F.coalesce("date_source", F.lit("none")).alias("date_source"), "date", named.alias("named")).where("named <> ''")
+    return dated.groupBy("date_source").agg(
+        F.count("*").alias("articles"),
+        F.count_if(F.date_format("date", "yyyy") == F.substring("named", 1, 4)).alias("same_year"),
+        F.count_if(F.date_format("date", "yyyy/MM") == F.col("named")).alias("same_month"),
+    ).withColumn("accuracy", F.col("same_month") / F.col("articles"))

@@ -82,3 +82,26 @@ def contact_history(spark: SparkSession, base: str) -> DataFrame:
     return by_page.groupBy("host", "kind", "value").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("fetches").alias("fetches"),
         F.count("*").alias("pages"), F.bool_or("current").alias("current"))
+
+
+def page_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each page's visible text, with the time span in which it was shown.
+
+    Text is extracted once per distinct HTML, and versions are told apart by a digest of the text.
+    """
+    ensure_checkpoint_dir(spark)
+    loaded = Tables(spark, base).crawl_pages.where("html is not null").withColumn("html_key", F.sha2("html", 256))
+    texts = (
+        loaded.groupBy("html_key").agg(F.any_value("html").alias("html"))
+        .select("html_key", F.explode(F.array(markup.visible_text("html"))).alias("text"))
+        .select("html_key", "text", F.sha2("text", 256).alias("text_key")).checkpoint()
+    )
+    fetches = loaded.select("fetch_id", "url", "fetched_at", "html_key").distinct().join(texts.drop("text"), "html_key")
+    in_order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+    starts = F.coalesce(F.col("text_key") != F.lag("text_key").over(in_order), F.lit(True)).cast("int")
+    runs = fetches.withColumn("starts", starts).withColumn("version", F.sum("starts").over(in_order).cast("int"))
+    versions = runs.groupBy("url", "version").agg(
+        F.min("fetched_at").alias("valid_from"), F.count("*").alias("fetches"), F.min("html_key").alias("html_key"))
+    following = F.lead("valid_from").over(Window.partitionBy("url").orderBy("version"))
+    return versions.withColumn("valid_to", following).join(texts, "html_key").select(
+        "url", "version", "text", "valid_from", "valid_to", "fetches")

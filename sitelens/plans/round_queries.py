@@ -17,6 +17,9 @@ from sitelens.plans.funding_rounds import RoundsPlan, page_round_facts
 from sitelens.sources import crawl, seeds
 from sitelens.sources.tables import Tables
 
+# Sectors that a company can declare.
+SECTORS = ("energy", "fintech", "food", "health", "logistics", "manufacturing", "software")
+
 
 def rounds_plan(spark: SparkSession, base: str) -> RoundsPlan:
     t = Tables(spark, base)
@@ -180,6 +183,37 @@ def funding_events(spark: SparkSession, base: str) -> DataFrame:
     return events.funding_events(funding_rounds(spark, base))
 
 
+def round_confirmations(spark: SparkSession, base: str, days: int = events.GAP_DAYS) -> DataFrame:
+    """How many other articles about a client confirm or contradict each reported amount."""
+    return events.confirmations(funding_rounds(spark, base), days)
+
+
+def sector_funding(spark: SparkSession, base: str) -> DataFrame:
+    """Funding events, funded clients and totals per declared sector and currency, by year and in all (null)."""
+    declared = Tables(spark, base).sector_register.select(
+        seeds.trim_unicode(F.col("client_id")).alias("client_id"),
+        F.lower(seeds.trim_unicode(F.col("sector"))).alias("sector"), "declared_at", "entry_id")
+    sectors = declared.where(F.col("client_id").isNotNull() & F.col("sector").isin(*SECTORS)).groupBy("client_id").agg(
+        F.max(F.struct("declared_at", "entry_id", "sector"))["sector"].alias("sector"))
+    found = funding_events(spark, base).join(sectors, "client_id", "left").withColumn("year", F.year("first_day"))
+    keys = [F.col("sector"), F.col("currency"), F.col("year")]
+    return found.groupingSets([keys, keys[:2]], *keys).agg(
+        F.count("*").alias("events"), F.count_distinct("client_id").alias("clients"), F.sum("amount").alias("total"))
+
+
+def funding_currency_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Articles and total amount per currency and year of the article, each article counted once."""
+    articles = funding_rounds(spark, base).where("funding is not null").select("news_url", "funding", "date").dropDuplicates(["news_url"])
+    facts = F.struct(money.amount_value(F.col("funding")).alias("amount"), money.currency_code(F.col("funding")).alias("currency"))
+    return with_facts(articles, ["date"], facts).where("amount is not null").groupBy("currency", F.year("date").alias("year")).agg(
+        F.count("*").alias("articles"), F.sum("amount").alias("total"))
+
+
+def article_date_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """How often article dates agree with the year and month in the article's own address, per source of the date."""
+    return dates.agreement_with_urls(funding_rounds(spark, base).select("news_url", "date", "date_source").dropDuplicates(["news_url"]))
+
+
 def article_clients(spark: SparkSession, base: str) -> DataFrame:
     """Client of each funding article: the listed one if known, else the company in its headlines."""
     t = Tables(spark, base)

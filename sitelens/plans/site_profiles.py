@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import markup
@@ -140,17 +140,7 @@ class SitePlan:
 
     @cached_property
     def sections(self) -> DataFrame:
-        def pages_of(cat: str):
-            return F.transform(
-                F.array_sort(F.collect_list(F.when(F.array_contains("categories", cat), F.struct("pos", "link")))),
-                lambda s: s["link"],
-            )
-
-        return self.labelled.groupBy("website").agg(
-            pages_of("contact").alias("contact_pages"),
-            pages_of("legal").alias("legal_pages"),
-            pages_of("about").alias("about_us_pages"),
-        )
+        return sections_of(self.labelled)
 
     @cached_property
     def frontier(self) -> DataFrame:
@@ -232,6 +222,20 @@ class SitePlan:
         return unloaded(urls, self.crawl_pages)
 
 
+def sections_of(links: DataFrame, *more: Column) -> DataFrame:
+    """Contact, legal and about pages per site, in link order, from rows website, pos, link, categories."""
+    def pages_of(cat: str) -> Column:
+        found = F.collect_list(F.when(F.array_contains("categories", cat), F.struct("pos", "link")))
+        return F.transform(F.array_sort(found), lambda s: s["link"])
+
+    return links.groupBy("website").agg(
+        pages_of("contact").alias("contact_pages"),
+        pages_of("legal").alias("legal_pages"),
+        pages_of("about").alias("about_us_pages"),
+        *more,
+    )
+
+
 def unloaded(urls: DataFrame, crawl_pages: DataFrame) -> DataFrame:
     """Rows of ``urls`` (with ``url``) without a loaded page: reason
     ``not_crawled`` (no fetch at all) or ``failed``, and the chosen fetch's error."""

@@ -13,8 +13,8 @@ from sitelens.functions import markup
 from sitelens.operators import contacts, language, links, text
 from sitelens.operators import dates as date_ops
 from sitelens.operators import money as money_ops
-from sitelens.plans.site_profiles import SitePlan
-from sitelens.sources import crawl, seeds
+from sitelens.plans.site_profiles import SitePlan, sections_of
+from sitelens.sources import crawl, seeds, sinks
 from sitelens.sources.tables import Tables
 
 
@@ -39,14 +39,21 @@ def ok_pages(spark: SparkSession, base: str) -> DataFrame:
     return crawl.ok_pages(latest_pages(spark, base))
 
 
-def scan_sites(spark: SparkSession, base: str) -> DataFrame:
-    """Company seeds with normalised website, host and validity."""
-    return seeds.scan_sites(Tables(spark, base).company_sites)
+def scan_sites(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Company seeds with normalised website, host and validity.
 
+    Invalid rows are written with their raw value to the folder ``quarantine``, by default a new one.
+    """
+    sites = Tables(spark, base).company_sites
+    sinks.write_quarantine(spark, seeds.site_quarantine(sites), quarantine)
+    return seeds.scan_sites(sites)
 
-def scan_news(spark: SparkSession, base: str) -> DataFrame:
-    """News seeds with trimmed URL, cleaned client id and validity."""
-    return seeds.scan_news(Tables(spark, base).news_links)
+
+def scan_news(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """News seeds with trimmed URL, cleaned client id and validity; invalid rows as in :func:`scan_sites`."""
+    news = Tables(spark, base).news_links
+    sinks.write_quarantine(spark, seeds.news_quarantine(news), quarantine)
+    return seeds.scan_news(news)
 
 
 def dedup_seeds(spark: SparkSession, base: str) -> DataFrame:
@@ -251,24 +258,37 @@ def missing_pages(spark: SparkSession, base: str) -> DataFrame:
     return plan.unloaded(urls).select("kind", "ref", "url", "reason", "error")
 
 
-def crawl_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """One row per seed row that gives no output, with the reason."""
+def crawl_rejects(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """One row per seed row that gives no output, with the reason.
+
+    The rows are written to the folder ``quarantine``, by default a new one, and read from there.
+    """
     t = Tables(spark, base)
-    plan = SitePlan(t.company_sites, t.crawl_pages, t.stopwords)
     fetches = crawl.fetch_states(t.crawl_pages).select("url", "loaded")
-    sites = seeds.scan_sites(t.company_sites).join(
-        t.company_sites.select("listing_id", F.col("website").alias("raw")), "listing_id"
-    ).select(F.lit("sites").alias("source"), F.col("listing_id").alias("id"), "raw", "valid", F.col("website").alias("url"))
-    news = seeds.scan_news(t.news_links).join(
-        t.news_links.select("link_id", F.col("news_url").alias("raw")), "link_id"
-    ).select(F.lit("news").alias("source"), F.col("link_id").alias("id"), "raw", "valid", F.col("news_url").alias("url"))
+    found = seeds.normalize_website(F.col("website"))
+    sites = t.company_sites.select(
+        F.lit("sites").alias("source"), F.col("listing_id").alias("id"), F.col("website").alias("raw"), found.alias("found")
+    ).select("source", "id", "raw", "found.valid", F.col("found.website").alias("url"))
+    news = t.news_links.select(
+        F.lit("news").alias("source"), F.col("link_id").alias("id"), F.col("news_url").alias("raw"),
+        seeds.valid_news_url(F.col("news_url")).alias("valid"), seeds.trim_unicode(F.col("news_url")).alias("url"))
     rows = sites.unionByName(news).join(fetches, "url", "left")
     reason = (
         F.when(~F.col("valid"), F.lit("invalid"))
         .when(F.col("loaded").isNull(), F.lit("not_crawled"))
         .when(~F.col("loaded"), F.lit("failed"))
     )
-    return rows.select("source", "id", "raw", reason.alias("reason")).where(F.col("reason").isNotNull())
+    rejects = rows.select("source", "id", "raw", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return sinks.write_quarantine(spark, rejects, quarantine)
+
+
+def site_contact_pages_missing(spark: SparkSession, base: str) -> DataFrame:
+    """Contact, legal and about pages that a site links to but that were never fetched."""
+    t = Tables(spark, base)
+    plan = SitePlan(t.company_sites, t.crawl_pages, t.stopwords)
+    linked = plan.labelled.where(F.size("categories") > 0)
+    unseen = linked.join(t.crawl_pages.select(F.col("url").alias("link")), "link", "left_anti")
+    return sections_of(unseen, F.count_distinct("link").alias("missing"))
 
 
 def profile_coverage(spark: SparkSession, base: str) -> DataFrame:

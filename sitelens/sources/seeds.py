@@ -65,16 +65,20 @@ def valid_sites(company_sites: DataFrame) -> DataFrame:
     return scan_sites(company_sites).where("valid").drop("valid")
 
 
+def valid_news_url(raw):
+    """Whether an article's address, once trimmed, is a web address with a dotted host."""
+    return F.coalesce(trim_unicode(raw).rlike(r"^https?://[^/?#]*\."), F.lit(False))
+
+
 def scan_news(news_links: DataFrame) -> DataFrame:
     """One row per listed article: trimmed URL, cleaned client id, validity."""
     url = trim_unicode(F.col("news_url"))
     client = trim_unicode(F.col("client_id"))
-    valid = F.coalesce(url.rlike(r"^https?://[^/?#]*\."), F.lit(False))
     return news_links.select(
         "link_id",
         F.when(client != "", client).alias("client_id"),
         url.alias("news_url"),
-        valid.alias("valid"),
+        valid_news_url(F.col("news_url")).alias("valid"),
     )
 
 
@@ -84,17 +88,14 @@ def valid_news(news_links: DataFrame) -> DataFrame:
 
 def site_quarantine(company_sites: DataFrame) -> DataFrame:
     """Invalid site seed rows with their raw value, for the quarantine table."""
-    scanned = scan_sites(company_sites).where(~F.col("valid")).select("listing_id")
-    return company_sites.join(scanned, "listing_id", "left_semi").select(
+    return company_sites.where(~normalize_website(F.col("website"))["valid"]).select(
         F.lit("sites").alias("source"), F.col("listing_id").alias("id"), F.col("website").alias("raw")
     )
 
 
 def news_quarantine(news_links: DataFrame) -> DataFrame:
     """Invalid news seed rows with their raw value."""
-    url = trim_unicode(F.col("news_url"))
-    bad = ~F.coalesce(url.rlike(r"^https?://[^/?#]*\."), F.lit(False))
-    return news_links.where(bad).select(
+    return news_links.where(~valid_news_url(F.col("news_url"))).select(
         F.lit("news").alias("source"), F.col("link_id").alias("id"), F.col("news_url").alias("raw")
     )
 

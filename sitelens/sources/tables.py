@@ -45,6 +45,13 @@ PAGE_LABELS = T.StructType([
     T.StructField("labeled_at", T.TimestampType()),
 ])
 
+SECTOR_REGISTER = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("client_id", T.StringType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("declared_at", T.TimestampType()),
+])
+
 STOPWORDS = T.StructType([
     T.StructField("lang", T.StringType()),
     T.StructField("word", T.StringType()),
@@ -55,6 +62,7 @@ SCHEMAS = {
     "news_links": NEWS_LINKS,
     "crawl_pages": CRAWL_PAGES,
     "page_labels": PAGE_LABELS,
+    "sector_register": SECTOR_REGISTER,
     "stopwords": STOPWORDS,
 }
 
