@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from sitelens.operators.dates import agreement_with_urls
 from sitelens.operators.events import confirmations
 from sitelens.plans import crawl_queries, round_queries, site_queries
+from sitelens.streaming import incremental
 from sitelens.streaming.tables import read_by_key, upsert_by_key
 from conftest import rows
 
@@ -51,6 +52,23 @@ def test_readers_ignore_unfinished_updates(spark, tmp_path):
     assert rows(read_by_key(spark, path, SCHEMA, "id")) == [(1, "b")]
 
 
+def test_new_pages_are_added_without_rewriting_stored_ones(spark, tmp_path):
+    schema = "fetch_id long, url string, host string, status int, html string, fetched_at timestamp, error string"
+    path, day = f"{tmp_path}/pages", [dt.datetime(2026, 1, d) for d in range(1, 5)]
+    batches = [  # fetch_id, url, html, time; then the URLs whose current version the batch holds
+        ([(1, "a", "one", day[1]), (2, "b", None, day[1])], ["a", "b"]),
+        ([(3, "a", "late", day[0]), (4, "b", "two", day[0]), (5, "c", "three", day[2])], ["b", "c"]),
+        ([(6, "a", None, day[3]), (5, "c", "three", day[2])], ["c"]),
+    ]
+    for fetches, current in batches:
+        before = files_in(path)
+        batch = spark.createDataFrame([(i, u, "h", 200, h, t, None) for i, u, h, t in fetches], schema)
+        assert rows(incremental.merge_pages(spark, path, batch)) == [(u,) for u in current]
+        assert before.items() <= files_in(path).items()
+    expected = [("a", "one"), ("b", "two"), ("c", "three")]
+    assert rows(incremental.read_pages(spark, path), "url", "html") == expected
+
+
 def test_invalid_seeds_are_kept_in_quarantine(spark, odd, tmp_path):
     bad = [r.listing_id for r in site_queries.scan_sites(spark, odd, f"{tmp_path}/sites").where("not valid").collect()]
     stored = spark.read.parquet(f"{tmp_path}/sites")
