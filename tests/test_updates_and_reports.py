@@ -67,6 +67,8 @@ def test_new_pages_are_added_without_rewriting_stored_ones(spark, tmp_path):
         assert before.items() <= files_in(path).items()
     expected = [("a", "one"), ("b", "two"), ("c", "three")]
     assert rows(incremental.read_pages(spark, path), "url", "html") == expected
+    urls = spark.createDataFrame([("a",), ("b",), ("b",), ("x",)], "url string")
+    assert rows(incremental.current_pages(spark, path, urls), "url", "html") == expected[:2]
 
 
 def test_invalid_seeds_are_kept_in_quarantine(spark, odd, tmp_path):
