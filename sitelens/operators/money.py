@@ -13,15 +13,25 @@ from sitelens.functions.rules import CURRENCIES, CURRENCY_CODES, NUMBER_WORDS
 from sitelens.operators.text import HEADING_TAGS
 
 
+def _may_have_money(text: Column, wide: bool = False) -> Column:
+    """Whether a text has any magnitude: a plain search that spares most pages the long patterns."""
+    found = text.contains("illion") | text.contains("housand") | text.contains(",000")
+    return found | text.contains("bn") | text.rlike("[0-9][Mm]") if wide else found
+
+
+def _phrases(text: Column, pattern: str, wide: bool = False) -> Column:
+    searched = F.when(text.isNull() | _may_have_money(text, wide), text).otherwise(F.lit(""))
+    return F.transform(F.regexp_extract_all(searched, F.lit(pattern), 0), F.lower)
+
+
 def money_in(text: Column, require_currency: bool = False) -> Column:
     """Lower-cased money phrases of a text, in order."""
-    pattern = patterns.MONEY_WITH_CURRENCY if require_currency else patterns.MONEY
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), F.lower)
+    return _phrases(text, patterns.MONEY_WITH_CURRENCY if require_currency else patterns.MONEY)
 
 
 def money_entities_in(text: Column) -> Column:
     """Lower-cased MONEY entity spans (the wider rule set), in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(patterns.MONEY_ENTITY), 0), F.lower)
+    return _phrases(text, patterns.MONEY_ENTITY, wide=True)
 
 
 def extract_money(texts: DataFrame, require_currency: bool = False) -> DataFrame:
@@ -40,7 +50,7 @@ def headline_money_of(elements: Column) -> Column:
 
 def body_money_of(text: Column) -> Column:
     """First money phrase of the whole text."""
-    return F.lower(F.nullif(F.regexp_substr(text, F.lit(patterns.MONEY)), F.lit("")))
+    return F.when(_may_have_money(text), F.lower(F.nullif(F.regexp_substr(text, F.lit(patterns.MONEY)), F.lit(""))))
 
 
 def vote_of(mentions: Column) -> Column:
@@ -62,23 +72,20 @@ def vote_of(mentions: Column) -> Column:
 
 @reusable
 def funding_of(elements: Column | str, text: Column | str) -> Column:
-    """struct(funding, funding_source) by fallback headline -> vote -> body."""
+    """struct(funding, funding_source) by fallback headline -> vote -> body.
+
+    A tier is searched only if those before it have no answer.
+    """
     elements, text = col(elements), col(text)
-    tiers = F.struct(
-        headline_money_of(elements).alias("head"),
-        vote_of(money_entities_in(text))["value"].alias("vote"),
-        body_money_of(text).alias("body"),
-    )
 
-    def pick(x: Column) -> Column:
-        source = (
-            F.when(x["head"].isNotNull(), F.lit("headline"))
-            .when(x["vote"].isNotNull(), F.lit("vote"))
-            .when(x["body"].isNotNull(), F.lit("body"))
-        )
-        return F.struct(F.coalesce(x["head"], x["vote"], x["body"]).alias("funding"), source.alias("funding_source"))
+    def tier(value: Column, source: str, otherwise: Column) -> Column:
+        return let(value, lambda v: F.when(
+            v.isNotNull(), F.struct(v.alias("funding"), F.lit(source).alias("funding_source"))).otherwise(otherwise))
 
-    return let(tiers, pick)
+    none = F.struct(F.lit(None).cast("string").alias("funding"), F.lit(None).cast("string").alias("funding_source"))
+    body = tier(body_money_of(text), "body", none)
+    vote = tier(vote_of(money_entities_in(text))["value"], "vote", body)
+    return tier(headline_money_of(elements), "headline", vote)
 
 
 def number_words_to_digits(value: Column) -> Column:
