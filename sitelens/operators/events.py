@@ -47,8 +47,9 @@ def confirmations(rounds: DataFrame, days: int = GAP_DAYS) -> DataFrame:
 
     Articles confirm each other if their amounts are equal and their currencies are equal or one is
     missing.  They are counted per day before the sliding sums, so articles never meet in pairs.
+    The amounts are stored first: three steps read them, and the pages behind them are read once.
     """
-    articles = reported_amounts(rounds).withColumn("code", F.coalesce("currency", F.lit("")))
+    articles = reported_amounts(rounds).withColumn("code", F.coalesce("currency", F.lit(""))).checkpoint()
     daily = articles.groupBy("client_id", "exact", "code", "day").agg(F.count("*").alias("n"))
 
     def near(*keys: str) -> Window:
