@@ -1,12 +1,14 @@
-"""Costly steps run once for each row."""
+"""Costly steps run once for each row, and stored tables have few files."""
 
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from sitelens.operators import events
+from sitelens.streaming import crawl_stream
 
 
 def test_confirmations_read_each_article_once(spark):
@@ -23,3 +25,19 @@ def test_confirmations_read_each_article_once(spark):
     found = events.confirmations(rounds.withColumn("funding", counted("funding")))
     assert {(r.confirming, r.contradicting) for r in found.collect()} == {(2, 3)}
     assert read.value == len(rows)
+
+
+def test_fetch_log_has_one_file_for_each_day(spark, tmp_path):
+    times = [dt.datetime(2024, 5, 1 + i % 3, 12) for i in range(60)]
+    rows = [(i, f"https://a.test/{i}", "a.test", 200, "x", t, t, None) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, crawl_stream.CRAWL_PAGES).write.parquet(f"{tmp_path}/in/crawl_pages.parquet")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        stream = crawl_stream.crawl_stream(spark, f"{tmp_path}/in", "crawl_pages.parquet")
+        crawl_stream.keep_host_fetch_daily(spark, stream, f"{tmp_path}/log", f"{tmp_path}/counts", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.fetches for r in spark.read.parquet(f"{tmp_path}/counts").collect()] == [20] * 3
+    assert len(glob.glob(f"{tmp_path}/log/day=*/*.parquet")) == 3
