@@ -8,6 +8,7 @@ import glob
 from pyspark.sql import functions as F
 
 from sitelens.operators import events
+from sitelens.plans import company_queries
 from sitelens.streaming import crawl_stream
 
 
@@ -41,3 +42,8 @@ def test_fetch_log_has_one_file_for_each_day(spark, tmp_path):
         spark.conf.set(setting, before)
     assert [r.fetches for r in spark.read.parquet(f"{tmp_path}/counts").collect()] == [20] * 3
     assert len(glob.glob(f"{tmp_path}/log/day=*/*.parquet")) == 3
+
+
+def test_company_facts_join_stored_profiles_and_rounds(spark, odd):
+    facts = company_queries.company_facts(spark, odd)
+    assert not [name for name in facts.inputFiles() if "crawl_pages" in name]
