@@ -26,18 +26,23 @@ def _consensus(t: Tables, kind: str) -> DataFrame:
     return labels.label_consensus(t.page_labels).where(F.col("kind") == kind).select("url", F.col("value").alias("label"))
 
 
-def _page_texts(t: Tables) -> DataFrame:
-    pages = crawl.loaded_pages(t.crawl_pages)
+def _page_texts(t: Tables, urls: DataFrame | None = None) -> DataFrame:
+    """Texts of all loaded pages, or of those in ``urls(url)`` without cleaning any other page."""
+    rows = t.crawl_pages if urls is None else t.crawl_pages.join(urls, "url", "left_semi")
+    pages = crawl.loaded_pages(rows)
     return pages.select("url", "host", markup.visible_text("html").alias("text"))
 
 
 def page_language_model(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Language classifier over page words, trained on consensus language labels."""
     t = Tables(spark, base)
-    texts = _page_texts(t).where(F.col("text") != "").select(
-        "url", classify.word_tokens(F.col("text")).alias("tokens")
-    )
-    labelled = texts.join(_consensus(t, "language"), "url").withColumn("id", F.col("url"))
+    known = _consensus(t, "language")
+
+    def tokens(texts: DataFrame) -> DataFrame:
+        return texts.where(F.col("text") != "").select("url", classify.word_tokens(F.col("text")).alias("tokens"))
+
+    texts = tokens(_page_texts(t))
+    labelled = tokens(_page_texts(t, known.select("url"))).join(known, "url").withColumn("id", F.col("url"))
     train, holdout = classify.split_labelled(labelled)
     return classify.fit_classifier(train, method="bayes"), holdout, texts
 

@@ -1,9 +1,11 @@
 """Held-out quality of the classifiers trained on the human labels."""
 
+from conftest import rows
 from pyspark.sql import functions as F
 
 from sitelens.operators import classify
 from sitelens.plans import learned_queries
+from sitelens.sources.tables import Tables
 
 
 def test_page_language_holdout_accuracy(spark, sf001):
@@ -25,3 +27,10 @@ def test_predictions_repeat(spark, sf001):
     a = {(r.url, r.lang) for r in learned_queries.learned_page_language(spark, sf001).collect()}
     b = {(r.url, r.lang) for r in learned_queries.learned_page_language(spark, sf001).collect()}
     assert a == b
+
+
+def test_texts_of_labelled_pages_only(spark, odd):
+    tables = Tables(spark, odd)
+    every = learned_queries._page_texts(tables)
+    some = every.select("url").orderBy("url").limit(5)
+    assert rows(learned_queries._page_texts(tables, some)) == rows(every.join(some, "url", "left_semi"))
