@@ -124,3 +124,18 @@ def test_similar_documents_are_within_the_error_of_all_pairs(spark):
                 continue
             other, similarity = found[d][rank]
             assert abs(similarity - cosine(d, "d000" if other.startswith("copy") else other)) < 0.001 and similarity > exact - 0.05
+
+
+def test_most_similar_documents_are_the_best_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 10)
+    rng = random.Random(8)
+    # Each document is mostly one common term; the rarer terms decide which are most alike.
+    vectors = {f"d{i:03}": {"common": 9.0, **{f"t{rng.randint(0, 40)}": float(rng.randint(1, 3)) for _ in range(4)}} for i in range(150)}
+    length = {d: math.sqrt(sum(s * s for s in v.values())) for d, v in vectors.items()}
+    frame = spark.createDataFrame([(d, t, 1, s) for d, v in vectors.items() for t, s in v.items()], "doc string, term string, df long, score double")
+    found = defaultdict(list)
+    for r in neighbours.most_similar(frame, 3, light_share=0).collect():
+        found[r.doc].append(r.similarity)
+    for d, vector in vectors.items():
+        exact = sorted((sum(s * vectors[o].get(t, 0) for t, s in vector.items()) / length[d] / length[o] for o in vectors if o != d), reverse=True)
+        assert all(abs(a - b) < 1e-6 for a, b in zip(sorted(found[d], reverse=True), exact[:3], strict=True))
