@@ -92,6 +92,13 @@ def test_article_date_tiers(spark):
     }
 
 
+def test_article_date_reads_the_text_only_without_a_dated_time_element(spark):
+    time = F.array(F.struct(F.lit("time").alias("tag"), F.lit("May 4, 2021").alias("text"), F.lit(None).cast("string").alias("datetime")))
+    unread = F.when(F.rand() >= 0, F.raise_error(F.lit("the text was searched"))).cast("string")
+    found = spark.range(1).select(dates.article_date_of(time, unread).alias("d")).first().d
+    assert (found.date, found.date_source) == (dt.datetime(2021, 5, 4), "time")
+
+
 def test_amount_value_and_currency(spark):
     cases = {
         "€4.5 million": (4500000.0, "EUR"), "2,000,000": (2000000.0, None), "eur 5 million": (5000000.0, "EUR"),
